@@ -83,9 +83,11 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path``."""
+    """Whether a finished table exists at ``path``: Spark writes its success
+    marker only after every file of the write is committed, so a write that
+    was stopped half-way does not count."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
     except AnalysisException:
         return False
     return True
