@@ -492,3 +492,27 @@ SELECT (SELECT COUNT(*) FROM ad) AS adopters, (SELECT COUNT(*) FROM cur) AS vali
        ROUND(100.0 * (SELECT COUNT(*) FROM blocks WHERE leader IN (SELECT node_pubkey FROM ad))
              / NULLIF((SELECT COUNT(*) FROM blocks), 0) * 10) / 10 AS pct_blocks
 """
+
+BLOCK_VS_MEV_CUMULATIVE_SQL = f"""
+WITH b AS ({BLOCK_SHARE_BUCKETS_SQL.replace("ROUND(100.0 * SUM(n) / (SELECT SUM(n) FROM c) * 10) / 10", "SUM(n) * 1.0 / (SELECT SUM(n) FROM c)")}),
+m AS ({MEV_SHARE_BUCKETS_SQL}),
+mt AS (SELECT SUM(CAST(mev_rewards_sol AS DECIMAL(38, 6))) AS t FROM jito_mev WHERE epoch < (SELECT MAX(epoch) FROM jito_mev)),
+mb AS (
+  SELECT {_BUCKET} AS group_name, SUM(m) AS m FROM (
+    SELECT SUM(CAST(mev_rewards_sol AS DECIMAL(38, 6))) AS m,
+           ROW_NUMBER() OVER (ORDER BY SUM(CAST(mev_rewards_sol AS DECIMAL(38, 6))) DESC, vote_account) AS rn
+    FROM jito_mev WHERE epoch < (SELECT MAX(epoch) FROM jito_mev) GROUP BY vote_account
+  ) GROUP BY 1
+),
+names AS (
+  SELECT * FROM (VALUES ('Top 10', 0), ('Top 11-20', 1), ('Top 21-50', 2), ('Top 51-100', 3), ('Remaining', 4)) v(group_name, o)
+),
+j AS (
+  SELECT names.group_name, names.o, COALESCE(b.total_blocks, 0) AS bl, COALESCE(CAST(mb.m AS DOUBLE), 0) AS mv
+  FROM names LEFT JOIN b ON names.group_name = b.group_name LEFT JOIN mb ON names.group_name = mb.group_name
+)
+SELECT group_name,
+       ROUND(100.0 * SUM(bl) OVER (ORDER BY o) / NULLIF((SELECT SUM(total_blocks) FROM b), 0) * 10) / 10 AS cum_pct_blocks,
+       ROUND(100.0 * SUM(mv) OVER (ORDER BY o) / NULLIF(CAST((SELECT t FROM mt) AS DOUBLE), 0) * 10) / 10 AS cum_pct_mev
+FROM j
+"""

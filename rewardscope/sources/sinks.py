@@ -91,3 +91,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset (possibly written partition by partition)
+    exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
