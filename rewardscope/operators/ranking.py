@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardscope.sources.sinks import ensure_checkpoint_dir
+
 # Buckets per doubling of the value; 64 makes a bucket about 1% wide.
 _RESOLUTION = 64
 # Characters of the key that split a bucket of equal values.
@@ -36,12 +38,20 @@ def _value_band(value: str) -> F.Column:
     )
 
 
-def global_row_number(df: DataFrame, value_col: str, key_col: str, out_col: str = "rank") -> DataFrame:
+def global_row_number(
+    df: DataFrame, value_col: str, key_col: str, out_col: str = "rank", materialize: bool = True
+) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row ordered by
     ``value_col`` descending, then ``key_col`` ascending (binary text order).
 
-    Equal (value, key) pairs get distinct consecutive positions.
+    Equal (value, key) pairs get distinct consecutive positions.  The bands,
+    their counts and the ranks are three passes over the input, so with
+    ``materialize`` the input is first checkpointed to the shared checkpoint
+    folder and its upstream plan runs once.
     """
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     banded = df.withColumn("_vband", _value_band(value_col))
     stats = banded.groupBy("_vband").agg(
         (F.min(value_col) == F.max(value_col)).alias("_single")
