@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rewardscope.functions.columns import rank_bucket
 from rewardscope.functions.params import CONTROL_PCT, RANK_BUCKET_ELSE, RANK_BUCKETS, TOP_N
+from rewardscope.sources.sinks import materialize
 
 
 def share_profile(
@@ -95,12 +96,14 @@ def rank_bucket_totals(
     ``totals`` holds one row per entity.  Only the entities inside the last
     bucket's rank are ranked, through a global top-k that each map task
     pre-limits; the catch-all bucket is the grand total minus the ranked part,
-    so no task ever sorts every entity.
+    so no task ever sorts every entity.  ``totals`` is materialized first, so
+    the ranking and the grand totals do not each recompute it.
 
     Output: ``group_name``, ``bucket_order``, ``entities``, ``amount`` (sum of
     the bucket, in the amount's type) and ``grand_total``, one row per
     non-empty bucket.
     """
+    totals = materialize(totals)
     limit = max(upper for upper, _ in buckets)
     ordered = Window.orderBy(F.col(amount_col).desc(), F.col(entity_col).asc())
     top = totals.select(amount_col, F.row_number().over(ordered).alias("_rank")).where(F.col("_rank") <= limit)

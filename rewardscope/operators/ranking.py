@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardscope.sources.sinks import ensure_checkpoint_dir
+from rewardscope.sources.sinks import materialize as materialize_frame
 
 # Buckets per doubling of the value; 64 makes a bucket about 1% wide.
 _RESOLUTION = 64
@@ -50,8 +50,7 @@ def global_row_number(
     folder and its upstream plan runs once.
     """
     if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint()
+        df = materialize_frame(df)
     banded = df.withColumn("_vband", _value_band(value_col))
     stats = banded.groupBy("_vband").agg(
         (F.min(value_col) == F.max(value_col)).alias("_single")

@@ -33,8 +33,14 @@ from rewardscope.plans.economics import (
     vote_cost_sweep,
 )
 from rewardscope.plans.mev import mev_adoption_trend, mev_history
-from rewardscope.plans.rollups import active_validator_history, latest_price, latest_price_value
-from rewardscope.sources.sinks import overwrite, warehouse_for
+from rewardscope.plans.rollups import (
+    active_validator_history,
+    daily_rollup,
+    daily_voting_lamports,
+    latest_price,
+    latest_price_value,
+)
+from rewardscope.sources.sinks import materialize, overwrite, warehouse_for
 from rewardscope.sources.tables import read_table
 
 
@@ -91,18 +97,19 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     )
     t = {name: read_table(spark, data_dir, name) for name in names}
     shared = f"{out_dir}/shared"
+    daily = overwrite(daily_voting_lamports(t["block_rewards"]), f"{shared}/daily_voting_rewards")
     revenue = overwrite(
-        validator_revenue(t["validator_snapshots"], t["block_rewards"], t["blocks"], t["jito_mev"]),
+        validator_revenue(t["validator_snapshots"], daily, t["blocks"], t["jito_mev"]),
         f"{shared}/validator_revenue",
     )
-    concentration = overwrite(reward_concentration(t["block_rewards"]), f"{shared}/reward_concentration")
+    concentration = overwrite(reward_concentration(daily), f"{shared}/reward_concentration")
     history = overwrite(mev_history(t["mev_epoch_payloads"], t["network_mev_payloads"]), f"{shared}/mev_history")
     panels = {
         "latest_price": latest_price(t["sol_prices"]),
         "profitability_headcount": profitability_headcount(revenue),
         "net_revenue_curve": net_revenue_curve(revenue),
         "vote_cost_sweep": vote_cost_sweep(revenue, t["sol_prices"]),
-        "active_validator_history": active_validator_history(t["block_rewards"]),
+        "active_validator_history": active_validator_history(daily),
         "nakamoto_trend": concentration.where(F.col("total_validators") < OUTLIER_VALIDATORS).select(
             "reward_date", "nakamoto_coefficient", "total_validators"
         ),
@@ -119,29 +126,24 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 # --- jobs over a data folder -------------------------------------------------------------
 
 
-def _revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validator_revenue(
-        read_table(spark, data_dir, "validator_snapshots"),
-        read_table(spark, data_dir, "block_rewards"),
-        read_table(spark, data_dir, "blocks"),
-        read_table(spark, data_dir, "jito_mev"),
-    )
-
-
 def daily_network_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rewards = read_table(spark, data_dir, "block_rewards")
-    return daily_network_health(network_risk(rewards, read_table(spark, data_dir, "sol_prices")), reward_concentration(rewards))
+    daily = daily_rollup(read_table(spark, data_dir, "block_rewards"))
+    return daily_network_health(network_risk(daily, read_table(spark, data_dir, "sol_prices")), reward_concentration(daily))
 
 
 def dashboard_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row.  The reward events are rolled up once, and the
+    revenue, concentration and adoption panels behind the scalar figures are
+    materialized, so each figure reads a small stored copy."""
     snapshots = read_table(spark, data_dir, "validator_snapshots")
     mev = read_table(spark, data_dir, "jito_mev")
     blocks = read_table(spark, data_dir, "blocks")
+    daily = daily_rollup(read_table(spark, data_dir, "block_rewards"))
     return dashboard_headlines(
-        _revenue(spark, data_dir),
+        materialize(validator_revenue(snapshots, daily, blocks, mev)),
         read_table(spark, data_dir, "sol_prices"),
-        reward_concentration(read_table(spark, data_dir, "block_rewards")),
-        client_adoption_share(snapshots, mev, blocks),
+        materialize(reward_concentration(daily)),
+        materialize(client_adoption_share(snapshots, mev, blocks)),
     )
 
 

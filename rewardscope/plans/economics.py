@@ -13,7 +13,7 @@ cost but is not profitable in SOL).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardscope.functions.columns import ladder, pct, round_half_away, sol
@@ -395,12 +395,11 @@ def validator_scorecard(revenue: DataFrame, vote_cost: float = VOTE_COST_SOL) ->
 def high_earner_split(revenue: DataFrame, threshold: float = HIGH_EARNER_SOL) -> DataFrame:
     """High earners (daily revenue above ``threshold``) and the rest: counts,
     share of validators and mean revenue."""
-    everyone = revenue.agg(F.count(F.lit(1))).scalar()
-    return revenue.groupBy((F.col("total_daily_revenue") > threshold).alias("is_high_earner")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("validators"),
-        pct(F.count(F.lit(1)), everyone, 1).alias("pct"),
-        F.avg("total_daily_revenue").alias("avg_revenue"),
+    groups = revenue.groupBy((F.col("total_daily_revenue") > threshold).alias("is_high_earner")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("validators"), F.avg("total_daily_revenue").alias("avg_revenue")
     )
+    everyone = F.sum("validators").over(Window.partitionBy(F.lit(0)))
+    return groups.select("is_high_earner", "validators", pct("validators", everyone, 1).alias("pct"), "avg_revenue")
 
 
 # --- jobs over a data folder ---------------------------------------------------------------

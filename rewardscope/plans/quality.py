@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rewardscope.plans.concentration import reward_concentration
 from rewardscope.plans.economics import network_risk, validator_profitability
+from rewardscope.plans.rollups import daily_rollup
 from rewardscope.sources.tables import read_table
 
 # The checked (table, column) pairs.
@@ -35,7 +36,8 @@ def not_null_checks(tables: dict[str, DataFrame], checks=NOT_NULL_CHECKS) -> Dat
 
 
 def mart_not_null_checks(rewards: DataFrame, prices: DataFrame) -> DataFrame:
-    """NULL counts of the three checked mart columns, built on the given tables."""
+    """NULL counts of the three checked mart columns, built on the given
+    tables (``rewards`` may be the raw events or their daily rollup)."""
     return not_null_checks(
         {
             "validator_profitability": validator_profitability(rewards),
@@ -46,7 +48,8 @@ def mart_not_null_checks(rewards: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def mart_not_null_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_not_null_checks(read_table(spark, data_dir, "block_rewards"), read_table(spark, data_dir, "sol_prices"))
+    daily = daily_rollup(read_table(spark, data_dir, "block_rewards"))
+    return mart_not_null_checks(daily, read_table(spark, data_dir, "sol_prices"))
 
 
 # Reference SQL (DuckDB) over tables registered under their own names.

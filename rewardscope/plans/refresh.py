@@ -28,7 +28,7 @@ from rewardscope.plans.extracts import (
     land_snapshots,
     rewards_extract,
 )
-from rewardscope.plans.rollups import daily_network_stats, validator_daily_rewards, validator_summary
+from rewardscope.plans.rollups import daily_network_stats, daily_voting_lamports, validator_daily_rewards, validator_summary
 from rewardscope.plans.staging import staged_blocks, staged_prices, staged_rewards
 from rewardscope.sources.schemas import BLOCK_REWARDS, BLOCKS, RAW_SOL_PRICE, SOL_PRICES, VALIDATOR_SNAPSHOTS
 from rewardscope.sources.sinks import overwrite, read_back, table_exists, warehouse_for
@@ -40,21 +40,26 @@ MARTS = ("validator_profitability", "stake_economics", "network_risk", "reward_c
 def transform(rewards: DataFrame, blocks: DataFrame, prices: DataFrame, snapshots: DataFrame, out_dir: str) -> DataFrame:
     """Rebuild the models over raw tables; write the four marts to
     ``out_dir`` (each replacing the earlier one) and report every model's
-    row count.  ``prices`` needs ``date`` and ``sol_price_usd``."""
+    row count.  ``prices`` needs ``date`` and ``sol_price_usd``.
+
+    The daily vote-reward rollup is written once to ``out_dir`` and every
+    reward model is built from it, so the events are scanned once.
+    """
+    daily = overwrite(daily_voting_lamports(rewards), f"{out_dir}/daily_voting_rewards")
     marts = {
-        "validator_profitability": validator_profitability(rewards),
-        "stake_economics": stake_economics(snapshots, rewards, prices),
-        "network_risk": network_risk(rewards, prices),
-        "reward_concentration": reward_concentration(rewards),
+        "validator_profitability": validator_profitability(daily),
+        "stake_economics": stake_economics(snapshots, daily, prices),
+        "network_risk": network_risk(daily, prices),
+        "reward_concentration": reward_concentration(daily),
     }
     written = {name: overwrite(df, f"{out_dir}/{name}") for name, df in marts.items()}
     models = {
         "staged_rewards": staged_rewards(rewards),
         "staged_blocks": staged_blocks(blocks),
         "staged_prices": staged_prices(prices),
-        "validator_daily_rewards": validator_daily_rewards(rewards),
-        "validator_summary": validator_summary(rewards),
-        "daily_network_stats": daily_network_stats(rewards),
+        "validator_daily_rewards": validator_daily_rewards(daily),
+        "validator_summary": validator_summary(daily),
+        "daily_network_stats": daily_network_stats(daily),
         **written,
     }
     return row_counts(models, "model_name")

@@ -15,17 +15,33 @@ from rewardscope.functions.columns import exact_sum, exact_sum_sol, round_half_a
 from rewardscope.functions.params import DAYS_PER_EPOCH, MEV_RATE_EPOCHS
 from rewardscope.operators.snapshots import latest_run, latest_run_per_date
 from rewardscope.plans.staging import strict_date, voting_rows
-from rewardscope.sources.sinks import ensure_checkpoint_dir, overwrite, read_back, replace_partitions, table_exists, warehouse_for
+from rewardscope.sources.sinks import ensure_checkpoint_dir, materialize, overwrite, read_back, replace_partitions, table_exists, warehouse_for
 from rewardscope.sources.tables import read_table
 
 
 # --- vote rewards -----------------------------------------------------------
 
 
+DAILY_ROLLUP_COLUMNS = ("pubkey", "reward_date", "reward_events", "lamports")
+
+
+def is_daily_rollup(df: DataFrame) -> bool:
+    """Whether ``df`` is already the per-(pubkey, day) vote-reward rollup."""
+    return tuple(df.columns) == DAILY_ROLLUP_COLUMNS
+
+
 def daily_voting_lamports(rewards: DataFrame) -> DataFrame:
     """One row per (pubkey, reward_date): ``reward_events`` and the exact
     ``lamports`` sum (bigint; a day's rewards of one account are far below the
-    range of a long, and ANSI mode fails rather than wraps on overflow)."""
+    range of a long, and ANSI mode fails rather than wraps on overflow).
+
+    Every vote-reward model starts here, and each accepts either the raw
+    reward events or this rollup: a job that builds several models from the
+    same events materializes the rollup once (``daily_rollup``) and passes
+    it on, so the events are scanned and shuffled once.
+    """
+    if is_daily_rollup(rewards):
+        return rewards
     return (
         voting_rows(rewards)
         .groupBy("pubkey", "reward_date")
@@ -33,6 +49,12 @@ def daily_voting_lamports(rewards: DataFrame) -> DataFrame:
     )
 
 
+def daily_rollup(rewards: DataFrame) -> DataFrame:
+    """The daily vote-reward rollup, checkpointed to the shared checkpoint
+    folder so that the models built from it do not re-read the events."""
+    return materialize(daily_voting_lamports(rewards))
+
+
 def validator_daily_rewards(rewards: DataFrame) -> DataFrame:
     """Count, sum and mean of vote rewards per validator and UTC day."""
     daily = daily_voting_lamports(rewards)

@@ -51,6 +51,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue
+    from the stored copy, which cuts its lineage; a lost executor then
+    re-reads the copy instead of recomputing the plan."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it as read back."""
     out = df.sortWithinPartitions(*sort_within) if sort_within else df

@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardscope.plans.mev import counted_pages, flatten_mev_pages
-from rewardscope.sources.payloads import epoch_verdicts, parse_mev_page
+from rewardscope.plans.mev import counted_pages, judge_and_flatten
 from rewardscope.sources.schemas import JITO_MEV, MEV_EPOCH_PAYLOADS
-from rewardscope.sources.sinks import ensure_checkpoint_dir, has_data, read_back, replace_partitions, warehouse_for
+from rewardscope.sources.sinks import has_data, read_back, replace_partitions, warehouse_for
 from rewardscope.sources.tables import read_table
 from rewardscope.streaming.sources import run_available, table_stream
 
@@ -34,12 +33,10 @@ class EpochRebuild:
         touched = batch.select("epoch").distinct()
         if touched.isEmpty():
             return
-        ensure_checkpoint_dir(spark)
         landed = read_back(spark, f"{self.out}/landed", MEV_EPOCH_PAYLOADS).join(
             F.broadcast(touched), "epoch", "left_semi"
         )
-        verdicts = epoch_verdicts(parse_mev_page(counted_pages(landed))).checkpoint()
-        rows = flatten_mev_pages(landed, self.network).checkpoint()
+        verdicts, rows = judge_and_flatten(counted_pages(landed), self.network)
         replace_partitions(verdicts.select("reason", "epoch"), f"{self.out}/verdicts", ["epoch"])
         if not rows.isEmpty():
             replace_partitions(rows.select(*[c for c in JITO_MEV.fieldNames() if c != "epoch"], "epoch"), f"{self.out}/rows", ["epoch"])
