@@ -19,13 +19,13 @@ def run_time(c: str = "snapshot_timestamp") -> F.Column:
 def latest_run(snapshots: DataFrame, date_col: str = "snapshot_date", time_col: str = "snapshot_timestamp") -> DataFrame:
     """Rows of the latest run of the greatest snapshot date.
 
-    Both maxima are scalar subqueries over the table, so the filter needs no
-    shuffle of snapshot rows and keeps delinquent validators.
+    One global aggregate (partial on every task) finds the greatest
+    (date, capture time) pair, which is the latest run of the greatest date;
+    the filter on it needs no shuffle of snapshot rows and keeps delinquent
+    validators.
     """
-    latest_date = snapshots.agg(F.max(date_col)).scalar()
-    on_date = snapshots.where(F.col(date_col) == latest_date)
-    latest_time = on_date.agg(F.max(run_time(time_col))).scalar()
-    return on_date.where(run_time(time_col) == latest_time)
+    latest = snapshots.agg(F.max(F.struct(F.col(date_col).alias("d"), run_time(time_col).alias("t")))).scalar()
+    return snapshots.where((F.col(date_col) == latest["d"]) & (run_time(time_col) == latest["t"]))
 
 
 def latest_run_per_date(

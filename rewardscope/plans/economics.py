@@ -6,9 +6,9 @@ key before it is joined to the snapshot, so the joins never see raw events;
 the planner (with adaptive execution) picks the join strategy from the sizes
 it observes.
 
-Thresholds that decide a label are compared on exact lamport integers where
-the contract of a model says so (an average of exactly 1.1 SOL covers the vote
-cost but is not profitable in SOL).
+Thresholds that decide a label on vote rewards are compared on exact lamport
+integers (an average of exactly 1.1 SOL covers the vote cost but is not
+profitable in SOL).
 """
 
 from __future__ import annotations

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rewardscope import __version__
+
 WAREHOUSE_CONF = "rewardscope.warehouse.dir"
 
 
@@ -38,11 +40,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> str:
-    """Result folder for the tables derived from one input folder."""
+    """Result folder for the tables derived from one input folder.
+
+    The library version is part of the path, so tables, stream checkpoints
+    and step markers written by another version are never picked up.
+    """
     absolute = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     digest = hashlib.sha1(absolute.encode()).hexdigest()[:12]
     name = os.path.basename(absolute.rstrip("/")) or "data"
-    return f"{warehouse_root(spark)}/{name}-{digest}"
+    return f"{warehouse_root(spark)}/v{__version__}/{name}-{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -3,9 +3,9 @@
 Each micro-batch appends its payload rows to a landed table (one folder per
 batch id, replaced on replay), then re-derives only the epochs that the batch
 touched: their counted pages are read from the landed table, each epoch is
-judged whole, and the epoch partitions of the verdict and row tables are
+assessed whole, and the epoch partitions of the check and row tables are
 replaced.  A page fetched again later repairs its epoch on the next batch; an
-epoch that turns bad is hidden by its verdict.
+epoch that turns bad is hidden by its check.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardscope.plans.mev import counted_pages, judge_and_flatten
+from rewardscope.plans.mev import counted_pages, check_and_flatten
 from rewardscope.sources.schemas import JITO_MEV, MEV_EPOCH_PAYLOADS
 from rewardscope.sources.sinks import has_data, read_back, replace_partitions, warehouse_for
 from rewardscope.sources.tables import read_table
@@ -36,8 +36,8 @@ class EpochRebuild:
         landed = read_back(spark, f"{self.out}/landed", MEV_EPOCH_PAYLOADS).join(
             F.broadcast(touched), "epoch", "left_semi"
         )
-        verdicts, rows = judge_and_flatten(counted_pages(landed), self.network)
-        replace_partitions(verdicts.select("reason", "epoch"), f"{self.out}/verdicts", ["epoch"])
+        checks, rows = check_and_flatten(counted_pages(landed), self.network)
+        replace_partitions(checks.select("reason", "epoch"), f"{self.out}/checks", ["epoch"])
         if not rows.isEmpty():
             replace_partitions(rows.select(*[c for c in JITO_MEV.fieldNames() if c != "epoch"], "epoch"), f"{self.out}/rows", ["epoch"])
 
@@ -48,11 +48,11 @@ def flatten_mev_stream(stream: DataFrame, network: DataFrame, out_dir: str, chec
 
 
 def flattened_mev_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of every epoch whose latest verdict is good."""
+    """Rows of every epoch whose latest check is good."""
     if not has_data(spark, f"{out_dir}/rows"):
         return spark.createDataFrame([], JITO_MEV)
-    verdicts = spark.read.parquet(f"{out_dir}/verdicts")
-    good = verdicts.where(F.col("reason").isNull()).select("epoch")
+    checks = spark.read.parquet(f"{out_dir}/checks")
+    good = checks.where(F.col("reason").isNull()).select("epoch")
     rows = read_back(spark, f"{out_dir}/rows", JITO_MEV)
     return rows.join(F.broadcast(good), "epoch", "left_semi").select(*JITO_MEV.fieldNames())
 
