@@ -37,6 +37,12 @@ def share_profile(
     Output columns: the group columns, ``entities``, ``total``, ``top_<N>`` for
     each N and, when ``control_pct`` is given, ``nakamoto_coefficient``.  Totals
     are ``decimal(38,0)`` for integer amounts.
+
+    One shuffle by group and one sort feed the rank, the running sum and the
+    group total.  A group is ranked in one task, so ``df`` must already hold
+    one row per entity and group: for a day of rewards that is at most one row
+    per validator of the network, a number set by the validator set and not
+    by how many events the day had.
     """
     amount = F.col(amount_col).cast("decimal(38,0)")
     ordered = Window.partitionBy(*group_cols).orderBy(F.col(amount_col).desc(), F.col(entity_col).asc())

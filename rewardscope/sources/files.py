@@ -24,10 +24,11 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType = SOL_PRI
     return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
-def write_ndjson(df: DataFrame, path: str) -> None:
-    """Land rows as newline-delimited JSON, replacing the folder; NULL fields
-    are written out so that every line carries every column."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Land rows as newline-delimited JSON; NULL fields are written out so
+    that every line carries every column.  An existing folder is kept (and
+    the write fails) unless ``mode`` says otherwise."""
+    df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from rewardscope.functions.columns import utc_date
@@ -30,11 +31,13 @@ def leader_day_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def keep_leader_counts_current(stream: DataFrame, changelog: str, checkpoint: str) -> None:
+def keep_leader_counts_current(
+    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Maintain daily leader counts as block rows stream in; a late row
     updates its own day."""
     writer = leader_day_counts(stream).writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
-    run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, every=every)
 
 
 def leader_counts_view(spark: SparkSession, changelog: str) -> DataFrame:

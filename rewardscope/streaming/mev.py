@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rewardscope.plans.mev import counted_pages, check_and_flatten
 from rewardscope.sources.schemas import JITO_MEV, MEV_EPOCH_PAYLOADS
@@ -42,9 +43,12 @@ class EpochRebuild:
             replace_partitions(rows.select(*[c for c in JITO_MEV.fieldNames() if c != "epoch"], "epoch"), f"{self.out}/rows", ["epoch"])
 
 
-def flatten_mev_stream(stream: DataFrame, network: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Process every MEV page that has landed so far."""
-    run_available(stream.writeStream.foreachBatch(EpochRebuild(out_dir, network)), checkpoint)
+def flatten_mev_stream(
+    stream: DataFrame, network: DataFrame, out_dir: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
+    """Flatten MEV pages as they land (all landed so far, or continuously
+    with ``every``)."""
+    return run_available(stream.writeStream.foreachBatch(EpochRebuild(out_dir, network)), checkpoint, every=every)
 
 
 def flattened_mev_view(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from rewardscope.functions.columns import sol
@@ -38,7 +39,7 @@ DAILY_STATE = StructType(
 )
 
 
-def ingest_staged_rewards(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def ingest_staged_rewards(stream: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Append staged vote-reward rows to the Parquet table at ``sink`` as
     reward files arrive.
 
@@ -47,7 +48,8 @@ def ingest_staged_rewards(stream: DataFrame, sink: str, checkpoint: str) -> None
     once across stops and restarts, late rows included (no watermark drops
     anything).
     """
-    run_available(staged_rewards(stream).writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+    writer = staged_rewards(stream).writeStream.format("parquet").outputMode("append")
+    return run_available(writer, checkpoint, sink, every)
 
 
 def daily_reward_state(stream: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def daily_reward_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def keep_daily_rewards_current(stream: DataFrame, changelog: str, checkpoint: str) -> None:
+def keep_daily_rewards_current(
+    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery | None:
     """Maintain per-validator daily counts and sums as rows stream in.
 
     The aggregation runs in update mode: each micro-batch emits the new
@@ -65,7 +69,7 @@ def keep_daily_rewards_current(stream: DataFrame, changelog: str, checkpoint: st
     row reopened, and the changelog sink stores them under the batch id.
     """
     writer = daily_reward_state(stream).writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
-    run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, every=every)
 
 
 def daily_rewards_view(spark: SparkSession, changelog: str) -> DataFrame:

@@ -11,7 +11,7 @@ before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rewardscope.sources.schemas import TABLES
 
@@ -32,12 +32,23 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(root)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, sink: str | None = None) -> None:
-    """Process everything that has landed so far, in as many micro-batches as
-    the source allows, then stop.  Starting again later picks up new files."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, sink: str | None = None, every: str | None = None
+) -> StreamingQuery | None:
+    """Run a streaming write from its checkpoint.
+
+    Without ``every``, process everything that has landed so far, in as many
+    micro-batches as the source allows, then stop; starting again later picks
+    up new files.  With ``every`` (such as ``"1 minute"``), start a query that
+    keeps running with that trigger interval and return it.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.start(sink) if sink else writer.start()
+    if every:
+        return query
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
+    return None

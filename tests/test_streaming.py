@@ -98,3 +98,23 @@ def test_mev_stream_repairs_epochs_when_pages_are_fetched_again(spark, sf001):
         stream_mev.flatten_mev_stream(landing_stream(spark, landing, "mev_epoch_payloads"), network, os.path.join(base, "out"), os.path.join(base, "ck"))
     got = multiset(stream_mev.flattened_mev_view(spark, os.path.join(base, "out")))
     assert got == multiset(mev_plans.flatten_mev_pages(pages, network))
+
+
+def test_running_query_picks_up_files_as_they_land(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = read_table(spark, sf001, "block_rewards")
+    land = land_in_parts(src, os.path.join(base, "landing"), 2, 4)
+    land()
+    query = stream_rewards.ingest_staged_rewards(
+        landing_stream(spark, os.path.join(base, "landing"), "block_rewards"),
+        os.path.join(base, "table"),
+        os.path.join(base, "ck"),
+        every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        land()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert multiset(spark.read.parquet(os.path.join(base, "table"))) == multiset(staged_rewards(src))
