@@ -66,30 +66,6 @@ def share_profile(
     return ranked.groupBy(*group_cols).agg(*aggs)
 
 
-def top_k_sums(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    entity_col: str,
-    amount_col: str,
-    top_n: Sequence[int],
-) -> DataFrame:
-    """Per group: sums of the N largest amounts, without ranking whole groups.
-
-    The rank filter becomes a group limit that Spark applies on each map task
-    before the shuffle, so only the ``max(top_n)`` largest rows of a group per
-    task cross the network.  Groups with no rows are absent.
-    """
-    k = max(top_n)
-    ordered = Window.partitionBy(*group_cols).orderBy(F.col(amount_col).desc(), F.col(entity_col).asc())
-    top = df.select(*group_cols, entity_col, amount_col, F.row_number().over(ordered).alias("_rank")).where(
-        F.col("_rank") <= k
-    )
-    amount = F.col(amount_col).cast("decimal(38,0)")
-    return top.groupBy(*group_cols).agg(
-        *[F.sum(F.when(F.col("_rank") <= n, amount)).alias(f"top_{n}") for n in top_n]
-    )
-
-
 def rank_bucket_totals(
     totals: DataFrame,
     entity_col: str,

@@ -24,12 +24,11 @@ def peak_to_latest(series: DataFrame, time_col: str, value_col: str, time_order:
         F.max(t).alias("latest_at"),
         F.max_by(v, order).alias("latest"),
     )
+    drop = (F.col("peak") - F.col("latest")).cast("double")
     return summary.where(F.col("_n") > 0).select(
         "peak_at",
         "peak",
         "latest_at",
         "latest",
-        F.when(
-            F.col("peak") > 0, F.try_divide((F.col("peak") - F.col("latest")).cast("double") * 100.0, F.col("peak").cast("double"))
-        ).alias("decline_pct"),
+        F.when(F.col("peak") > 0, F.try_divide(drop * 100.0, F.col("peak").cast("double"))).alias("decline_pct"),
     )

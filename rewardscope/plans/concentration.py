@@ -500,8 +500,7 @@ SELECT (SELECT COUNT(*) FROM ad) AS adopters, (SELECT COUNT(*) FROM cur) AS vali
 """
 
 BLOCK_VS_MEV_CUMULATIVE_SQL = f"""
-WITH b AS ({BLOCK_SHARE_BUCKETS_SQL.replace("ROUND(100.0 * SUM(n) / (SELECT SUM(n) FROM c) * 10) / 10", "SUM(n) * 1.0 / (SELECT SUM(n) FROM c)")}),
-m AS ({MEV_SHARE_BUCKETS_SQL}),
+WITH b AS ({BLOCK_SHARE_BUCKETS_SQL}),
 mt AS (SELECT SUM(CAST(mev_rewards_sol AS DECIMAL(38, 6))) AS t FROM jito_mev WHERE epoch < (SELECT MAX(epoch) FROM jito_mev)),
 mb AS (
   SELECT {_BUCKET} AS group_name, SUM(m) AS m FROM (

@@ -151,7 +151,6 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, data_dir, f"{warehouse_for(spark, data_dir)}/dashboard")
 
 
-
 # Reference SQL (DuckDB) over tables registered under their own names, built
 # from the reference SQL of the panels.
 def _count(name: str, sql: str, name_col: str) -> str:

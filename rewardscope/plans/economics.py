@@ -317,7 +317,8 @@ def tier_revenue_mix(tiers: DataFrame) -> DataFrame:
     the tier name after its number prefix."""
     parts = ["avg_voting", "avg_base_fees", "avg_priority_fees", "avg_jito_tips"]
     total = sum((F.col(p) for p in parts[1:]), F.col(parts[0]))
-    with_total = tiers.select("*", total.alias("total"), (F.col("avg_priority_fees") + F.col("avg_jito_tips")).alias("mev_related"))
+    mev_related = F.col("avg_priority_fees") + F.col("avg_jito_tips")
+    with_total = tiers.select("*", total.alias("total"), mev_related.alias("mev_related"))
     denom = F.greatest(F.col("total"), F.lit(0.001))
 
     def share(c: str) -> F.Column:
@@ -563,7 +564,10 @@ FROM h
 _REVENUE_CTE = f"""
 {_LIFE_CTE}, {_SNAP_CTE},
 nd AS (SELECT COUNT(DISTINCT CAST(timezone('UTC', block_timestamp) AS DATE)) AS n FROM blocks WHERE block_timestamp IS NOT NULL),
-fees AS (SELECT leader, SUM(leader_reward) / 1e9 / NULLIF((SELECT n FROM nd), 0) AS f FROM blocks WHERE leader IS NOT NULL GROUP BY 1),
+fees AS (
+  SELECT leader, SUM(leader_reward) / 1e9 / NULLIF((SELECT n FROM nd), 0) AS f
+  FROM blocks WHERE leader IS NOT NULL GROUP BY 1
+),
 me AS (SELECT MAX(epoch) AS m FROM jito_mev),
 mev AS (
   SELECT vote_account, ROUND(CAST(SUM(CAST(mev_rewards_sol AS DECIMAL(38, 6))) AS DOUBLE) / 4 / 2.5 * 10000) / 10000 AS m

@@ -179,13 +179,17 @@ def fee_series_shares(fees: DataFrame, base: str = BASE_FEES, priority: str = PR
 # --- jobs over a data folder -------------------------------------------------------------------
 
 
-def land_rewards(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = EXTRACT_AS_OF, days: int = EXTRACT_DAYS) -> DataFrame:
+def land_rewards(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: str = EXTRACT_AS_OF, days: int = EXTRACT_DAYS
+) -> DataFrame:
     """Replace ``out_dir/raw_block_rewards`` with the trailing window and read it back."""
     out = rewards_extract(read_table(spark, data_dir, "block_rewards"), as_of, days)
     return overwrite(out, f"{out_dir}/raw_block_rewards")
 
 
-def land_blocks(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = EXTRACT_AS_OF, days: int = EXTRACT_DAYS) -> DataFrame:
+def land_blocks(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: str = EXTRACT_AS_OF, days: int = EXTRACT_DAYS
+) -> DataFrame:
     """Replace ``out_dir/raw_blocks`` with the trailing window and read it back."""
     out = blocks_extract(read_table(spark, data_dir, "blocks"), as_of, days)
     return overwrite(out, f"{out_dir}/raw_blocks")

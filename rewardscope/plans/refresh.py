@@ -211,7 +211,9 @@ SELECT snapshot_date, snapshot_timestamp, vote_pubkey, status, activated_stake_s
 WHERE snapshot_date NOT IN (SELECT snapshot_date FROM ({new_rows}) n)
 UNION ALL
 SELECT snapshot_date, snapshot_timestamp, vote_pubkey, status, activated_stake_sol, commission FROM ({new_rows}) n"""
-    stake = _windowed(economics.STAKE_ECONOMICS_SQL).replace("FROM validator_snapshots", f"FROM ({snapshots}) validator_snapshots")
+    stake = _windowed(economics.STAKE_ECONOMICS_SQL).replace(
+        "FROM validator_snapshots", f"FROM ({snapshots}) validator_snapshots"
+    )
     tables = {
         "raw_block_rewards": extracts.REWARDS_EXTRACT_SQL,
         "raw_blocks": extracts.BLOCKS_EXTRACT_SQL,

@@ -15,7 +15,15 @@ from rewardscope.functions.columns import exact_sum, exact_sum_sol, round_half_a
 from rewardscope.functions.params import DAYS_PER_EPOCH, MEV_RATE_EPOCHS
 from rewardscope.operators.snapshots import latest_run, latest_run_per_date
 from rewardscope.plans.staging import strict_date, voting_rows
-from rewardscope.sources.sinks import ensure_checkpoint_dir, materialize, overwrite, read_back, replace_partitions, table_exists, warehouse_for
+from rewardscope.sources.sinks import (
+    ensure_checkpoint_dir,
+    materialize,
+    overwrite,
+    read_back,
+    replace_partitions,
+    table_exists,
+    warehouse_for,
+)
 from rewardscope.sources.tables import read_table
 
 

@@ -9,19 +9,6 @@ from rewardscope.functions.columns import sol, utc_date
 from rewardscope.functions.params import VOTING
 from rewardscope.sources.tables import read_table
 
-STAGED_REWARD_COLUMNS = [
-    "block_slot",
-    "block_hash",
-    "block_timestamp",
-    "pubkey",
-    "reward_type",
-    "lamports",
-    "reward_sol",
-    "post_balance_sol",
-    "commission",
-    "reward_date",
-]
-
 
 def is_voting(reward_type: str = "reward_type", pubkey: str = "pubkey") -> F.Column:
     """A vote reward credited to a known account: the type is compared exactly,

@@ -101,14 +101,6 @@ NETWORK_MEV_PAYLOADS = _schema(
 
 PRICE_CHART_PAYLOADS = VOTE_ACCOUNT_PAYLOADS
 
-EPOCH_MEV_HISTORY = _schema(
-    ("epoch", LongType()),
-    ("total_mev_sol", DoubleType()),
-    ("jito_validator_count", LongType()),
-    ("mev_top_10_pct", DoubleType()),
-    ("mev_top_50_pct", DoubleType()),
-)
-
 # Bodies of landed payloads: only the fields the jobs read.
 ACCOUNT = StructType(
     [

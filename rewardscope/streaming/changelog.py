@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-
 class ChangelogSink:
     """``foreachBatch`` target appending one folder per micro-batch."""
 

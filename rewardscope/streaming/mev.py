@@ -40,7 +40,8 @@ class EpochRebuild:
         checks, rows = check_and_flatten(counted_pages(landed), self.network)
         replace_partitions(checks.select("reason", "epoch"), f"{self.out}/checks", ["epoch"])
         if not rows.isEmpty():
-            replace_partitions(rows.select(*[c for c in JITO_MEV.fieldNames() if c != "epoch"], "epoch"), f"{self.out}/rows", ["epoch"])
+            columns = [c for c in JITO_MEV.fieldNames() if c != "epoch"] + ["epoch"]
+            replace_partitions(rows.select(*columns), f"{self.out}/rows", ["epoch"])
 
 
 def flatten_mev_stream(
