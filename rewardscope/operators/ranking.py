@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardscope.functions.params import SINGLE_TASK_ROWS
 from rewardscope.sources.sinks import materialize as materialize_frame
 
 # Buckets per doubling of the value; 64 makes a bucket about 1% wide.
@@ -24,7 +25,7 @@ _POSITIVE = -1_000_000
 _NEGATIVE = 1_000_000
 
 
-def _value_band(value: str) -> F.Column:
+def value_band(value: str) -> F.Column:
     """Integer code, ascending in the order value-descending (NULL last)."""
     v = F.col(value).cast("double")
     magnitude = F.floor(F.log2(F.abs(v)) * _RESOLUTION).cast("bigint")
@@ -39,7 +40,12 @@ def _value_band(value: str) -> F.Column:
 
 
 def global_row_number(
-    df: DataFrame, value_col: str, key_col: str, out_col: str = "rank", materialize: bool = True
+    df: DataFrame,
+    value_col: str,
+    key_col: str,
+    out_col: str = "rank",
+    materialize: bool = True,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row ordered by
     ``value_col`` descending, then ``key_col`` ascending (binary text order).
@@ -47,11 +53,15 @@ def global_row_number(
     Equal (value, key) pairs get distinct consecutive positions.  The bands,
     their counts and the ranks are three passes over the input, so with
     ``materialize`` the input is first checkpointed to the shared checkpoint
-    folder and its upstream plan runs once.
+    folder and its upstream plan runs once; its row count is then checked, and
+    at most ``single_task_rows`` rows are ranked by one sort in one task.
     """
     if materialize:
         df = materialize_frame(df)
-    banded = df.withColumn("_vband", _value_band(value_col))
+        if df.count() <= single_task_rows:
+            whole = Window.orderBy(F.col(value_col).desc(), F.col(key_col).asc_nulls_first())
+            return df.withColumn(out_col, F.row_number().over(whole).cast("bigint"))
+    banded = df.withColumn("_vband", value_band(value_col))
     stats = banded.groupBy("_vband").agg(
         (F.min(value_col) == F.max(value_col)).alias("_single")
     )

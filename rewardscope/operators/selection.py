@@ -1,0 +1,189 @@
+"""Order statistics per group without sorting whole groups.
+
+The Nakamoto coefficient (fewest entities whose largest amounts reach a share
+of the group total) and nearest-rank quantiles both ask for the position at
+which a running total over sorted rows first reaches a target.  Sorting a
+whole group in one task does not scale when a group (a day of a large
+validator set) is big, so the search narrows down in passes that are all
+aggregations:
+
+1. Rows are cut into logarithmic value bands that are monotone in the sort
+   order; per (group, band) counts, sums and extremes are aggregated, and a
+   window over the small band table finds the band where the target is
+   reached.
+2. Inside that band, rows are cut again into 4096 linear sub-bands between the
+   band's extremes, and the crossing sub-band is found the same way.
+3. Only the rows of the crossing sub-band are sorted, unless it holds a
+   single repeated value, in which case the position follows by arithmetic.
+
+Band tables are bounded by the band code space, not by the data.  The input
+is read several times, so callers pass materialized rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rewardscope.operators.ranking import value_band
+
+SUB_BANDS = 4096
+
+
+def _sub_band(value: str, lo: str, hi: str, descending: bool) -> F.Column:
+    """Linear sub-band of ``value`` within [lo, hi], ascending in sort order.
+
+    Rounding in the division is monotone, so the sub-bands respect the order
+    of the values even where a value sits on a boundary.
+    """
+    span = (F.col(hi) - F.col(lo)).cast("decimal(38,0)")
+    raw = F.floor((F.col(value) - F.col(lo)).cast("decimal(38,0)") * SUB_BANDS / span)
+    clipped = F.least(F.greatest(raw, F.lit(0)), F.lit(SUB_BANDS - 1)).cast("int")
+    return (F.lit(SUB_BANDS - 1) - clipped) if descending else clipped
+
+
+def _first_crossing(stats: DataFrame, group_cols: list[str], band: str, reached: F.Column, keep: list[str]) -> DataFrame:
+    """Per group, the first band (in band order) where ``reached`` holds."""
+    return (
+        stats.where(reached)
+        .groupBy(*group_cols)
+        .agg(F.min_by(F.struct(*[F.col(c) for c in [band] + keep]), F.col(band)).alias("_c"))
+        .select(*group_cols, "_c.*")
+    )
+
+
+def _with_earlier(stats: DataFrame, group_cols: list[str], band: str, sums: dict[str, str], base: dict[str, str]) -> DataFrame:
+    """Add, per band, the totals of the earlier bands of the same group
+    (plus a per-row base), from a window over the small band table."""
+    earlier = Window.partitionBy(*group_cols).orderBy(band).rowsBetween(Window.unboundedPreceding, -1)
+    added = []
+    for out, col in sums.items():
+        before = F.coalesce(F.sum(col).over(earlier), F.lit(0))
+        added.append((F.col(base[out]) + before if out in base else before).alias(out))
+    return stats.select("*", *added)
+
+
+def nakamoto_positions(
+    rows: DataFrame, group_cols: Sequence[str], entity_col: str, amount_col: str, pct: int
+) -> DataFrame:
+    """Per group: the smallest k such that the k largest amounts sum to at
+    least ``pct`` percent of the group total, compared exactly; NULL when the
+    total is 0 or no k reaches it.
+
+    ``rows`` holds integer amounts, one row per entity and group.  Output: the
+    group columns and ``nakamoto_coefficient``.
+    """
+    g = list(group_cols)
+    base = rows.select(*g, F.col(entity_col).alias("_e"), F.col(amount_col).cast("decimal(38,0)").alias("_a"))
+    base = base.where(F.col("_a").isNotNull())
+    all_totals = base.groupBy(*g).agg(F.sum("_a").alias("_total"))
+    totals = all_totals.where(F.col("_total") != 0)
+
+    def reached(running: F.Column) -> F.Column:
+        return running * 100 >= F.col("_total") * pct
+
+    def tie_position(before_sum: str, before_n: str, value: str) -> F.Column:
+        # All remaining rows hold ``value`` > 0: the smallest j >= 1 with
+        # (before_sum + j * value) * 100 >= total * pct, by exact ceiling.
+        need = f"(_total * {pct} - {before_sum} * 100)"
+        steps = F.expr(f"CASE WHEN {need} <= 0 THEN 1 ELSE ({need} + {value} * 100 - 1) div ({value} * 100) END")
+        return (F.col(before_n) + F.greatest(F.lit(1), steps)).cast("bigint")
+
+    # Level 1: logarithmic bands in descending value order.
+    banded = base.withColumn("_b", value_band("_a"))
+    stats = banded.groupBy(*g, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_a").alias("_s"), F.min("_a").alias("_mn"), F.max("_a").alias("_mx")
+    )
+    stats = _with_earlier(stats.join(totals, g), g, "_b", {"_s0": "_s", "_n0": "_n"}, {})
+    # The highest running total inside a band: its end for amounts >= 0, its
+    # first (largest) row for negative amounts.
+    peak = F.col("_s0") + F.when(F.col("_mn") >= 0, F.col("_s")).otherwise(F.col("_mx"))
+    crossing = _first_crossing(stats, g, "_b", reached(peak), ["_s0", "_n0", "_mn", "_mx", "_total"])
+    first_row = F.col("_mx") <= 0
+    single = F.col("_mn") == F.col("_mx")
+    level1 = crossing.where(first_row | single).select(
+        *g,
+        F.when(first_row, (F.col("_n0") + 1).cast("bigint")).otherwise(tie_position("_s0", "_n0", "_mx")).alias("_k"),
+    )
+
+    # Level 2: linear sub-bands of a crossing band of distinct positive amounts.
+    open_bands = crossing.where(~(first_row | single)).select(*g, "_b", "_mn", "_mx", "_s0", "_n0", "_total")
+    inside = banded.join(open_bands, g + ["_b"]).withColumn("_sb", _sub_band("_a", "_mn", "_mx", descending=True))
+    sub = inside.groupBy(*g, "_sb", "_s0", "_n0", "_total").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_a").alias("_s"), F.min("_a").alias("_mn2"), F.max("_a").alias("_mx2")
+    )
+    sub = _with_earlier(sub, g, "_sb", {"_s1": "_s", "_n1": "_n"}, {"_s1": "_s0", "_n1": "_n0"})
+    crossing2 = _first_crossing(
+        sub, g, "_sb", reached(F.col("_s1") + F.col("_s")), ["_s1", "_n1", "_mn2", "_mx2", "_total"]
+    )
+    single2 = F.col("_mn2") == F.col("_mx2")
+    level2 = crossing2.where(single2).select(*g, tie_position("_s1", "_n1", "_mx2").alias("_k"))
+
+    # Level 3: sort only the rows of a crossing sub-band of distinct amounts.
+    open_subs = crossing2.where(~single2).select(*g, "_sb", "_s1", "_n1")
+    last = inside.select(*g, "_sb", "_e", "_a", "_total").join(open_subs, g + ["_sb"])
+    ordered = Window.partitionBy(*g).orderBy(F.col("_a").desc(), F.col("_e").asc())
+    running = F.sum("_a").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = last.select(*g, "_s1", "_n1", "_total", F.row_number().over(ordered).alias("_r"), running.alias("_run"))
+    level3 = (
+        ranked.where(reached(F.col("_s1") + F.col("_run")))
+        .groupBy(*g, "_n1")
+        .agg(F.min("_r").alias("_r"))
+        .select(*g, (F.col("_n1") + F.col("_r")).cast("bigint").alias("_k"))
+    )
+
+    found = level1.unionByName(level2).unionByName(level3)
+    return all_totals.select(*g).join(found, g, "left").select(*g, F.col("_k").alias("nakamoto_coefficient"))
+
+
+def nearest_rank_quantiles(
+    rows: DataFrame, group_cols: Sequence[str], entity_col: str, value_col: str, quantiles: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Per group and quantile q = num / den: the value at 1-based position
+    ceil(q x n) of the group's n values sorted ascending (n >= 1).
+
+    Output: the group columns and one column ``q<num>_<den>`` per quantile.
+    """
+    g = list(group_cols)
+    base = rows.select(*g, F.col(entity_col).alias("_e"), F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    counts = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_total"))
+    targets = counts.select(
+        *g, F.explode(F.array(*[F.struct(F.lit(f"q{a}_{b}").alias("_q"), F.expr(f"(_total * {a} + {b} - 1) div {b}").alias("_p"))
+                                for a, b in quantiles])).alias("_t")
+    ).select(*g, "_t.*")
+    keys = g + ["_q"]
+
+    # Level 1: logarithmic bands in ascending value order.
+    banded = base.withColumn("_b", -value_band("_v"))
+    stats = banded.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
+    stats = _with_earlier(stats, g, "_b", {"_n0": "_n"}, {}).join(targets, g)
+    crossing = _first_crossing(stats, keys, "_b", F.col("_n0") + F.col("_n") >= F.col("_p"), ["_n0", "_mn", "_mx", "_p"])
+    single = F.col("_mn") == F.col("_mx")
+    level1 = crossing.where(single).select(*keys, F.col("_mn").alias("_value"))
+
+    # Level 2: linear sub-bands of a crossing band of distinct values.
+    open_bands = crossing.where(~single).select(*keys, "_b", "_mn", "_mx", "_n0", "_p")
+    inside = banded.join(open_bands, g + ["_b"]).withColumn("_sb", _sub_band("_v", "_mn", "_mx", descending=False))
+    sub = inside.groupBy(*keys, "_sb", "_n0", "_p").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_mn2"), F.max("_v").alias("_mx2")
+    )
+    sub = _with_earlier(sub, keys, "_sb", {"_n1": "_n"}, {"_n1": "_n0"})
+    crossing2 = _first_crossing(sub, keys, "_sb", F.col("_n1") + F.col("_n") >= F.col("_p"), ["_n1", "_mn2", "_mx2", "_p"])
+    single2 = F.col("_mn2") == F.col("_mx2")
+    level2 = crossing2.where(single2).select(*keys, F.col("_mn2").alias("_value"))
+
+    # Level 3: sort only the rows of a crossing sub-band of distinct values.
+    open_subs = crossing2.where(~single2).select(*keys, "_sb", "_n1", "_p")
+    last = inside.select(*keys, "_sb", "_e", "_v").join(open_subs, keys + ["_sb"])
+    ordered = Window.partitionBy(*keys).orderBy(F.col("_v").asc(), F.col("_e").asc())
+    level3 = (
+        last.select(*keys, "_v", "_n1", "_p", F.row_number().over(ordered).alias("_r"))
+        .where(F.col("_n1") + F.col("_r") == F.col("_p"))
+        .select(*keys, F.col("_v").alias("_value"))
+    )
+
+    found = level1.unionByName(level2).unionByName(level3)
+    wide = found.groupBy(*g).pivot("_q", [f"q{a}_{b}" for a, b in quantiles]).agg(F.first("_value"))
+    return counts.select(*g).join(wide, g, "left")
