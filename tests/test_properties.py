@@ -79,3 +79,22 @@ def test_leader_nakamoto_against_brute_force(spark):
                 break
         assert out[day]["nakamoto_coefficient"] == k
         assert out[day]["total_blocks"] == total
+
+
+def test_days_are_utc_whatever_the_session_time_zone(spark, sf001):
+    from rewardscope.plans import extracts, rollups
+
+    def run():
+        rewards = read_table(spark, sf001, "block_rewards")
+        return (
+            sorted(tuple(r) for r in rollups.validator_daily_rewards(rewards).collect()),
+            sorted(tuple(r) for r in extracts.flatten_vote_accounts(read_table(spark, sf001, "vote_account_payloads")).collect()),
+        )
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == utc
