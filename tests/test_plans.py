@@ -42,3 +42,20 @@ def test_rank_buckets_limit_before_the_single_partition(spark, sf001):
 def test_daily_aggregation_is_partial_before_shuffle(spark, sf001):
     text = plan(rollups.validator_daily_rewards(read_table(spark, sf001, "block_rewards")))
     assert "partial_sum(lamports" in text and "partial_count(1)" in text
+
+
+def test_library_has_no_python_udfs_or_driver_collects():
+    import pathlib
+    import re
+
+    import rewardscope
+
+    root = pathlib.Path(rewardscope.__file__).parent
+    pattern = re.compile(r"\budf\b|pandas_udf|applyInPandas|mapInPandas|\.collect\(\)|toPandas\(|\.rdd\b")
+    offenders = [
+        f"{path.name}:{n}"
+        for path in root.rglob("*.py")
+        for n, line in enumerate(path.read_text().splitlines(), 1)
+        if pattern.search(line)
+    ]
+    assert offenders == []
