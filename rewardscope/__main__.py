@@ -6,7 +6,7 @@
 JOB is a job name such as ``reward_concentration`` or ``weekly_refresh``; the
 job reads its input tables from DATA_DIR and writes its own result tables to
 the warehouse folder.  ``--write`` also stores the returned rows as Parquet at
-PATH (replacing it), ``--show`` prints the first N rows.
+PATH, which must not exist yet; ``--show`` prints the first N rows.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"rewardscope-{args.job}").getOrCreate()
     result = find_job(args.job)(spark, args.data_dir)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("errorifexists").parquet(args.write)
     if args.show:
         result.show(args.show, truncate=False)
 

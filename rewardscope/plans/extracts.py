@@ -23,7 +23,7 @@ from rewardscope.sources.schemas import (
     VALIDATOR_SNAPSHOTS,
     VOTE_ACCOUNTS_BODY,
 )
-from rewardscope.sources.sinks import overwrite, read_back, replace_partitions, table_exists, warehouse_for
+from rewardscope.sources.sinks import overwrite, owned_path, read_back, replace_partitions, table_exists, warehouse_for
 from rewardscope.sources.tables import read_table
 
 SNAPSHOT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -137,6 +137,7 @@ def write_partitioned_layout(rewards: DataFrame, path: str) -> DataFrame:
     its own.
     """
     staged = with_month(rewards)
+    owned_path(rewards.sparkSession, path)
     laid_out = staged.repartitionByRange("month", "pubkey", "block_slot").sortWithinPartitions(
         "month", "pubkey", "block_slot"
     )

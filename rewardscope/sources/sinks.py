@@ -65,8 +65,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def owned_path(spark: SparkSession, path: str) -> str:
+    """``path`` if it lies inside the warehouse folder, where every table was
+    written by this library; anything else is refused, so replacing a table
+    can never remove data the library did not write."""
+    root = warehouse_root(spark) + "/"
+    if not path.startswith(root):
+        raise ValueError(f"refusing to replace {path}: tables are only replaced inside {root}")
+    return path
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it as read back."""
+    """Replace the table at ``path`` (inside the warehouse folder) with ``df``
+    and return it as read back."""
+    owned_path(df.sparkSession, path)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = out.write.mode("overwrite")
     if partition_by:
@@ -77,7 +89,9 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, s
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Write ``df`` into the partitioned table at ``path``, replacing only the
-    partitions that ``df`` holds rows for; other partitions stay."""
+    partitions that ``df`` holds rows for; other partitions stay.  ``path``
+    lies inside the warehouse folder."""
+    owned_path(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+
+import pytest
 
 from builders import snapshots
 from pyspark.sql import functions as F
 
 from rewardscope.plans import extracts, rollups
 from rewardscope.sources.schemas import VALIDATOR_SNAPSHOTS
-from rewardscope.sources.sinks import overwrite, replace_partitions
+from rewardscope.sources.sinks import overwrite, replace_partitions, warehouse_root
 from rewardscope.sources.tables import read_table
 
 
+def scratch_table(spark, name):
+    return f"{warehouse_root(spark)}/tests/{name}-{uuid.uuid4().hex}"
+
+
 def multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_overwrite_round_trip_is_lossless_and_idempotent(spark, sf001):
-    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "raw")
+    path = scratch_table(spark, "raw")
     src = read_table(spark, sf001, "fee_breakdown")
     first = multiset(overwrite(src, path))
     second = multiset(overwrite(src, path))
@@ -27,7 +34,7 @@ def test_overwrite_round_trip_is_lossless_and_idempotent(spark, sf001):
 
 
 def test_snapshot_written_twice_keeps_one_copy(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "snap")
+    path = scratch_table(spark, "snap")
     day = snapshots(spark, [("v1", "n1", 10.0, "current", "2026-03-30"), ("v2", "n2", 20.0, "current", "2026-03-30")])
     other = snapshots(spark, [("v1", "n1", 10.0, "current", "2026-03-23")])
     overwrite(other.select(*VALIDATOR_SNAPSHOTS.fieldNames()), path, partition_by=["snapshot_date"])
@@ -49,7 +56,7 @@ def test_rerun_repair_keeps_latest_run(spark):
 
 
 def test_month_layout_prunes_partitions(spark, sf001):
-    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "by_month")
+    path = scratch_table(spark, "by_month")
     src = read_table(spark, sf001, "block_rewards")
     back = extracts.write_partitioned_layout(src, path)
     assert multiset(back.drop("month")) == multiset(src)
@@ -58,3 +65,10 @@ def test_month_layout_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(month" in text and "= 2026-02)" in text
     nulls = back.where(F.col("month").isNull()).count()
     assert nulls == src.where(F.col("block_timestamp").isNull()).count()
+
+
+def test_tables_outside_the_warehouse_are_never_replaced(spark, sf001):
+    outside = os.path.join(tempfile.mkdtemp(prefix="not-ours-"), "data")
+    with pytest.raises(ValueError):
+        overwrite(read_table(spark, sf001, "fee_breakdown"), outside)
+    assert not os.path.exists(outside)

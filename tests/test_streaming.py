@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rewardscope.plans import mev as mev_plans
 from rewardscope.plans.rollups import validator_daily_rewards
 from rewardscope.plans.staging import staged_rewards
+from rewardscope.sources.sinks import warehouse_root
 from rewardscope.sources.tables import read_table
 from rewardscope.streaming import blocks as stream_blocks
 from rewardscope.streaming import mev as stream_mev
@@ -93,10 +94,11 @@ def test_mev_stream_repairs_epochs_when_pages_are_fetched_again(spark, sf001):
     early = pages.join(first_fetch, ["epoch", "page"]).where(F.col("fetched_at") == F.col("t")).select(*pages.columns)
     late = pages.exceptAll(early)
     landing = os.path.join(base, "landing")
+    out = f"{warehouse_root(spark)}/tests/mev-stream-{os.path.basename(base)}"
     for part in (early, late):
         part.coalesce(1).write.mode("append").parquet(landing)
-        stream_mev.flatten_mev_stream(landing_stream(spark, landing, "mev_epoch_payloads"), network, os.path.join(base, "out"), os.path.join(base, "ck"))
-    got = multiset(stream_mev.flattened_mev_view(spark, os.path.join(base, "out")))
+        stream_mev.flatten_mev_stream(landing_stream(spark, landing, "mev_epoch_payloads"), network, out, os.path.join(base, "ck"))
+    got = multiset(stream_mev.flattened_mev_view(spark, out))
     assert got == multiset(mev_plans.flatten_mev_pages(pages, network))
 
 
