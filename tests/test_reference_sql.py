@@ -63,3 +63,30 @@ def test_job_matches_reference_sql(spark, query, job, sql, data):
     # Each case writes into a warehouse of its own.
     spark.conf.set("rewardscope.warehouse.dir", tempfile.mkdtemp(prefix=f"wh-{query}-"))
     assert_same(job(spark, folder), sql, folder, abs_tol=1e-6)
+
+
+def all_jobs():
+    names = MODULES + ["rewardscope.streaming.rewards", "rewardscope.streaming.mev"]
+    jobs = {}
+    for name in names:
+        module = importlib.import_module(name)
+        for attr in dir(module):
+            if attr.endswith("_job") and not attr.startswith("_"):
+                jobs[attr[: -len("_job")]] = getattr(module, attr)
+    return sorted(jobs.items())
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark):
+    from rewardscope.sources.schemas import TABLES
+
+    folder = tempfile.mkdtemp(prefix="empty-tables-")
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("query,job", all_jobs(), ids=[name for name, _ in all_jobs()])
+def test_job_runs_on_empty_tables(spark, empty_tables, query, job):
+    spark.conf.set("rewardscope.warehouse.dir", tempfile.mkdtemp(prefix=f"wh-empty-{query}-"))
+    job(spark, empty_tables).count()
