@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rewardscope.functions.columns import rank_bucket
 from rewardscope.functions.params import CONTROL_PCT, RANK_BUCKET_ELSE, RANK_BUCKETS, SINGLE_TASK_ROWS, TOP_N
 from rewardscope.operators.selection import nakamoto_positions
-from rewardscope.sources.sinks import materialize
+from rewardscope.sources.sinks import materialize, materialize_counted
 
 
 def largest_group(rows: DataFrame, group_cols: Sequence[str]) -> int:
@@ -47,7 +47,8 @@ def share_profile(
     depend on how ties fall.
 
     ``df`` holds one row per entity and group; it is materialized once and the
-    size of its largest group is checked.  When every group has at most
+    size of its largest group is checked (for free when all rows together are
+    within the bound).  When every group has at most
     ``single_task_rows`` rows, one shuffle and one sort per group give the
     rank, running sum and total together.  Beyond that no group is sorted
     whole: counts and totals are an aggregate, the N largest come from a group
@@ -59,8 +60,8 @@ def share_profile(
     are ``decimal(38,0)``.
     """
     g = list(group_cols)
-    rows = materialize(df.select(*g, entity_col, F.col(amount_col).cast("decimal(38,0)").alias("_amount")))
-    if largest_group(rows, g) <= single_task_rows:
+    rows, n = materialize_counted(df.select(*g, entity_col, F.col(amount_col).cast("decimal(38,0)").alias("_amount")))
+    if n <= single_task_rows or largest_group(rows, g) <= single_task_rows:
         return _sorted_profile(rows, g, entity_col, top_n, control_pct)
     return _banded_profile(rows, g, entity_col, top_n, control_pct)
 

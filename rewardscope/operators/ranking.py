@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardscope.functions.params import SINGLE_TASK_ROWS
-from rewardscope.sources.sinks import materialize as materialize_frame
+from rewardscope.sources.sinks import materialize_counted
 
 # Buckets per doubling of the value; 64 makes a bucket about 1% wide.
 _RESOLUTION = 64
@@ -57,8 +57,8 @@ def global_row_number(
     at most ``single_task_rows`` rows are ranked by one sort in one task.
     """
     if materialize:
-        df = materialize_frame(df)
-        if df.count() <= single_task_rows:
+        df, rows = materialize_counted(df)
+        if rows <= single_task_rows:
             whole = Window.orderBy(F.col(value_col).desc(), F.col(key_col).asc_nulls_first())
             return df.withColumn(out_col, F.row_number().over(whole).cast("bigint"))
     banded = df.withColumn("_vband", value_band(value_col))

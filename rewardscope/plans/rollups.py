@@ -20,6 +20,7 @@ from rewardscope.plans.staging import strict_date, voting_rows
 from rewardscope.sources.sinks import (
     ensure_checkpoint_dir,
     materialize,
+    materialize_counted,
     overwrite,
     read_back,
     replace_partitions,
@@ -127,8 +128,8 @@ def daily_network_stats(rewards: DataFrame, exact: bool = False, accuracy: int =
     """
     daily = daily_voting_lamports(rewards)
     if exact:
-        daily = materialize(daily.select("reward_date", "pubkey", "lamports"))
-        if largest_group(daily, ["reward_date"]) <= SINGLE_TASK_ROWS:
+        daily, rows = materialize_counted(daily.select("reward_date", "pubkey", "lamports"))
+        if rows <= SINGLE_TASK_ROWS or largest_group(daily, ["reward_date"]) <= SINGLE_TASK_ROWS:
             quartiles = daily.groupBy("reward_date").agg(
                 *[
                     F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY lamports)").alias(name)

@@ -16,7 +16,8 @@ import hashlib
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rewardscope import __version__
@@ -75,6 +76,15 @@ def owned_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows, observed while
+    the rows are written (no extra pass).  A retried task could only make the
+    count larger, never smaller."""
+    seen = Observation("rows")
+    stored = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return stored, int(seen.get["n"])
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` (inside the warehouse folder) with ``df``
     and return it as read back."""
