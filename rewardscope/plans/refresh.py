@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +88,8 @@ class StepLog:
         return f"{self.root}/{step}"
 
     def done(self, step: str) -> bool:
-        try:
-            return self.spark.read.parquet(self._path(step)).count() == 1
-        except AnalysisException:
-            return False
+        """A marker counts once its write has committed."""
+        return table_exists(self.spark, self._path(step))
 
     def mark(self, step: str) -> None:
         self.spark.range(1).select(F.lit(step).alias("step")).write.mode("overwrite").parquet(self._path(step))
