@@ -21,22 +21,33 @@ LEADER_COUNTS = StructType(
 )
 
 
-def leader_day_counts(stream: DataFrame) -> DataFrame:
+def leader_day_counts(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Streaming block count per (UTC day, leader); rows without a leader or
-    a timestamp are left out, repeated rows count each time."""
+    a timestamp are left out, repeated rows count each time.
+
+    With ``late_limit`` the counts run over one-day event-time windows under a
+    watermark, so rows later than the limit are dropped and closed days leave
+    the state; without it every row counts.
+    """
+    rows = stream.where(F.col("leader").isNotNull() & F.col("block_timestamp").isNotNull())
+    if late_limit is None:
+        return rows.groupBy(utc_date("block_timestamp").alias("block_date"), "leader").agg(
+            F.count(F.lit(1)).alias("blocks")
+        )
     return (
-        stream.where(F.col("leader").isNotNull() & F.col("block_timestamp").isNotNull())
-        .groupBy(utc_date("block_timestamp").alias("block_date"), "leader")
+        rows.withWatermark("block_timestamp", late_limit)
+        .groupBy(F.window("block_timestamp", "1 day").alias("_day"), "leader")
         .agg(F.count(F.lit(1)).alias("blocks"))
+        .select(utc_date("_day.start").alias("block_date"), "leader", "blocks")
     )
 
 
 def keep_leader_counts_current(
-    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None
+    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None, late_limit: str | None = None
 ) -> StreamingQuery | None:
     """Maintain daily leader counts as block rows stream in; a late row
     updates its own day."""
-    writer = leader_day_counts(stream).writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
+    writer = leader_day_counts(stream, late_limit).writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
     return run_available(writer, checkpoint, every=every)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from rewardscope.functions.columns import sol
-from rewardscope.plans.staging import staged_rewards, voting_rows
+from rewardscope.functions.columns import sol, utc_date
+from rewardscope.plans.staging import is_voting, staged_rewards, voting_rows
 from rewardscope.sources.sinks import read_back, warehouse_for
 from rewardscope.streaming.changelog import ChangelogSink, current_view
 from rewardscope.streaming.sources import run_available, table_stream
@@ -52,15 +52,29 @@ def ingest_staged_rewards(stream: DataFrame, sink: str, checkpoint: str, every:
     return run_available(writer, checkpoint, sink, every)
 
 
-def daily_reward_state(stream: DataFrame) -> DataFrame:
-    """Streaming count and exact lamport sum per (pubkey, UTC day)."""
-    return voting_rows(stream).groupBy("pubkey", "reward_date").agg(
-        F.count(F.lit(1)).alias("reward_events"), F.sum("lamports").alias("lamports")
+def daily_reward_state(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
+    """Streaming count and exact lamport sum per (pubkey, UTC day).
+
+    Without ``late_limit`` every row counts however late it arrives, and the
+    state keeps every (pubkey, day).  With a limit such as ``"7 days"``, the
+    aggregation runs over one-day event-time windows under a watermark: rows
+    later than the limit are dropped and the state of closed days is freed.
+    """
+    if late_limit is None:
+        return voting_rows(stream).groupBy("pubkey", "reward_date").agg(
+            F.count(F.lit(1)).alias("reward_events"), F.sum("lamports").alias("lamports")
+        )
+    dated = stream.where(is_voting() & F.col("block_timestamp").isNotNull())
+    dated = dated.withWatermark("block_timestamp", late_limit)
+    return (
+        dated.groupBy("pubkey", F.window("block_timestamp", "1 day").alias("_day"))
+        .agg(F.count(F.lit(1)).alias("reward_events"), F.sum("lamports").alias("lamports"))
+        .select("pubkey", utc_date("_day.start").alias("reward_date"), "reward_events", "lamports")
     )
 
 
 def keep_daily_rewards_current(
-    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None
+    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None, late_limit: str | None = None
 ) -> StreamingQuery | None:
     """Maintain per-validator daily counts and sums as rows stream in.
 
@@ -68,7 +82,8 @@ def keep_daily_rewards_current(
     totals of the (pubkey, day) keys it touched, including days that a late
     row reopened, and the changelog sink stores them under the batch id.
     """
-    writer = daily_reward_state(stream).writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
+    state = daily_reward_state(stream, late_limit)
+    writer = state.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
     return run_available(writer, checkpoint, every=every)
 
 

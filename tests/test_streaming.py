@@ -120,3 +120,50 @@ def test_running_query_picks_up_files_as_they_land(spark, sf001):
     finally:
         query.stop()
     assert multiset(spark.read.parquet(os.path.join(base, "table"))) == multiset(staged_rewards(src))
+
+
+def test_lateness_limit_keeps_rows_within_it(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = read_table(spark, sf001, "block_rewards")
+    land = land_in_parts(src, os.path.join(base, "landing"), 2, 6)
+    for _ in range(2):
+        land()
+        stream_rewards.keep_daily_rewards_current(
+            landing_stream(spark, os.path.join(base, "landing"), "block_rewards"),
+            os.path.join(base, "changes"),
+            os.path.join(base, "ck"),
+            late_limit="3650 days",
+        )
+    got = multiset(stream_rewards.daily_rewards_view(spark, os.path.join(base, "changes")))
+    assert got == multiset(validator_daily_rewards(src))
+
+
+def test_rows_later_than_the_limit_are_dropped(spark):
+    from builders import rewards
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(base, "landing")
+    # Made-up rows: a batch in March, then a row from January arriving late.
+    rewards(spark, [("v1", "2026-03-01", 5), ("v1", "2026-03-02", 7)]).coalesce(1).write.mode("append").parquet(landing)
+    args = (os.path.join(base, "changes"), os.path.join(base, "ck"))
+    stream_rewards.keep_daily_rewards_current(landing_stream(spark, landing, "block_rewards"), *args, late_limit="1 day")
+    rewards(spark, [("v1", "2026-01-15", 11)]).coalesce(1).write.mode("append").parquet(landing)
+    stream_rewards.keep_daily_rewards_current(landing_stream(spark, landing, "block_rewards"), *args, late_limit="1 day")
+    days = {r["reward_date"].isoformat() for r in stream_rewards.daily_rewards_view(spark, args[0]).collect()}
+    assert "2026-01-15" not in days and {"2026-03-01", "2026-03-02"} <= days
+
+
+def test_leader_counts_with_a_generous_limit(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = read_table(spark, sf001, "blocks")
+    land = land_in_parts(src, os.path.join(base, "landing"), 2, 7)
+    for _ in range(2):
+        land()
+        stream_blocks.keep_leader_counts_current(
+            landing_stream(spark, os.path.join(base, "landing"), "blocks"),
+            os.path.join(base, "changes"),
+            os.path.join(base, "ck"),
+            late_limit="3650 days",
+        )
+    got = multiset(stream_blocks.leader_counts_view(spark, os.path.join(base, "changes")))
+    assert got == multiset(stream_blocks.leader_day_counts(src))
