@@ -1,8 +1,9 @@
 """Flattening MEV pages as payloads land.
 
-Each micro-batch appends its payload rows to a landed table (one folder per
-batch id, replaced on replay), then re-derives only the epochs that the batch
-touched: their counted pages are read from the landed table, each epoch is
+Each micro-batch appends its payload rows to a landed table partitioned by
+epoch and batch id (a replayed batch replaces its own partitions), then
+re-derives only the epochs that the batch touched: their counted pages are
+read from the landed table, pruned to those epochs' partitions, each epoch is
 assessed whole, and the epoch partitions of the check and row tables are
 replaced.  A page fetched again later repairs its epoch on the next batch; an
 epoch that turns bad is hidden by its check.
@@ -30,13 +31,16 @@ class EpochRebuild:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.out}/landed/batch_id={batch_id}")
+        landed_path = f"{self.out}/landed"
+        # Landed pages are partitioned by epoch and batch; a replayed batch
+        # replaces exactly the partitions it wrote before.
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        replace_partitions(stamped, landed_path, ["epoch", "batch_id"])
         touched = batch.select("epoch").distinct()
         if touched.isEmpty():
             return
-        landed = read_back(spark, f"{self.out}/landed", MEV_EPOCH_PAYLOADS).join(
-            F.broadcast(touched), "epoch", "left_semi"
-        )
+        # Partition pruning on the touched epochs: only their pages are read.
+        landed = read_back(spark, landed_path, MEV_EPOCH_PAYLOADS).join(F.broadcast(touched), "epoch", "left_semi")
         checks, rows = check_and_flatten(counted_pages(landed), self.network)
         replace_partitions(checks.select("reason", "epoch"), f"{self.out}/checks", ["epoch"])
         if not rows.isEmpty():

@@ -59,3 +59,20 @@ def test_library_has_no_python_udfs_or_driver_collects():
         if pattern.search(line)
     ]
     assert offenders == []
+
+
+def test_landed_pages_are_pruned_to_touched_epochs(spark, sf001):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from rewardscope.sources.schemas import MEV_EPOCH_PAYLOADS
+    from rewardscope.sources.sinks import read_back, replace_partitions, warehouse_root
+
+    path = f"{warehouse_root(spark)}/tests/landed-{uuid.uuid4().hex}"
+    pages = read_table(spark, sf001, "mev_epoch_payloads")
+    replace_partitions(pages.withColumn("batch_id", F.lit(0).cast("bigint")), path, ["epoch", "batch_id"])
+    touched = pages.where(F.col("epoch").isin(940, 945)).select("epoch").distinct()
+    landed = read_back(spark, path, MEV_EPOCH_PAYLOADS).join(F.broadcast(touched), "epoch", "left_semi")
+    assert "dynamicpruning" in plan(landed).lower()
+    assert {r["epoch"] for r in landed.collect()} == {940, 945}
