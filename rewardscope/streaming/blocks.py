@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from rewardscope.functions.columns import utc_date
 from rewardscope.sources.sinks import warehouse_for
-from rewardscope.streaming.changelog import ChangelogSink, current_view
+from rewardscope.streaming.changelog import COMPACT_EVERY, ChangelogSink, current_view
 from rewardscope.streaming.sources import run_available, table_stream
 
 LEADER_COUNTS = StructType(
@@ -43,11 +43,17 @@ def leader_day_counts(stream: DataFrame, late_limit: str | None = None) -> DataF
 
 
 def keep_leader_counts_current(
-    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None, late_limit: str | None = None
+    stream: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    every: str | None = None,
+    late_limit: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery | None:
     """Maintain daily leader counts as block rows stream in; a late row
     updates its own day."""
-    writer = leader_day_counts(stream, late_limit).writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
+    sink = ChangelogSink(changelog, LEADER_COUNTS, ["block_date", "leader"], compact_every)
+    writer = leader_day_counts(stream, late_limit).writeStream.outputMode("update").foreachBatch(sink)
     return run_available(writer, checkpoint, every=every)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from rewardscope.functions.columns import sol, utc_date
 from rewardscope.plans.staging import is_voting, staged_rewards, voting_rows
 from rewardscope.sources.sinks import read_back, warehouse_for
-from rewardscope.streaming.changelog import ChangelogSink, current_view
+from rewardscope.streaming.changelog import COMPACT_EVERY, ChangelogSink, current_view
 from rewardscope.streaming.sources import run_available, table_stream
 
 STAGED_REWARDS = StructType(
@@ -74,7 +74,12 @@ def daily_reward_state(stream: DataFrame, late_limit: str | None = None) -> Data
 
 
 def keep_daily_rewards_current(
-    stream: DataFrame, changelog: str, checkpoint: str, every: str | None = None, late_limit: str | None = None
+    stream: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    every: str | None = None,
+    late_limit: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery | None:
     """Maintain per-validator daily counts and sums as rows stream in.
 
@@ -83,7 +88,8 @@ def keep_daily_rewards_current(
     row reopened, and the changelog sink stores them under the batch id.
     """
     state = daily_reward_state(stream, late_limit)
-    writer = state.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
+    sink = ChangelogSink(changelog, DAILY_STATE, ["pubkey", "reward_date"], compact_every)
+    writer = state.writeStream.outputMode("update").foreachBatch(sink)
     return run_available(writer, checkpoint, every=every)
 
 

@@ -167,3 +167,20 @@ def test_leader_counts_with_a_generous_limit(spark, sf001):
         )
     got = multiset(stream_blocks.leader_counts_view(spark, os.path.join(base, "changes")))
     assert got == multiset(stream_blocks.leader_day_counts(src))
+
+
+def test_compacted_changelog_gives_the_same_view(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = read_table(spark, sf001, "block_rewards")
+    land = land_in_parts(src, os.path.join(base, "landing"), 5, 8)
+    for _ in range(5):
+        land()
+    stream_rewards.keep_daily_rewards_current(
+        landing_stream(spark, os.path.join(base, "landing"), "block_rewards", max_files_per_trigger=1),
+        os.path.join(base, "changes"),
+        os.path.join(base, "ck"),
+        compact_every=2,
+    )
+    assert os.path.isdir(os.path.join(base, "changes", "_base", "base_id=4"))
+    got = multiset(stream_rewards.daily_rewards_view(spark, os.path.join(base, "changes")))
+    assert got == multiset(validator_daily_rewards(src))
