@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,6 +67,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder under the shared
+    checkpoint folder and continue from the stored copy.
+
+    Later steps read only the columns they use, a lost executor re-reads the
+    copy instead of recomputing the plan, and every call gets its own folder,
+    so concurrent or repeated jobs never see each other's rows.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/rewardscope-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def owned_path(spark: SparkSession, path: str) -> str:
     """``path`` if it lies inside the warehouse folder, where every table was
     written by this library; anything else is refused, so replacing a table
