@@ -8,7 +8,6 @@ failed stage costs only that stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rewardscope.llm import decontaminate, packing, quality_rules, secret_scan, simhash
 from rewardscope.llm.bpe import tokenizer_path
@@ -23,8 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of every group of near-duplicates."""
-    found = simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy"))
-    return docs.join(found, docs["doc_id"] == found["copy"], "left_anti")
+    return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

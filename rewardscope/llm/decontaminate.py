@@ -63,7 +63,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str
         item_seeds = F.broadcast(item_seeds)
     doc_seeds = docs.select(F.col(key).alias("key"), F.explode(seeds(word_hashes(F.col(text)))).alias("s")).select("key", "s.position", "s.seed")
     # A copied passage hits at many positions, all with the same distance between the two texts.
-    aligned = doc_seeds.join(item_seeds, "seed").select("key", "item_id", (F.col("position") - F.col("at")).alias("shift")).distinct()
+    # Stored, their size is known: if small they go to the texts, else the texts meet them by key.
+    aligned = store_once(doc_seeds.join(item_seeds, "seed").select("key", "item_id", (F.col("position") - F.col("at")).alias("shift")).distinct())
 
     compared = (
         docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -94,7 +95,7 @@ def long_overlap(agree: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    found = overlaps(docs, benchmark, text, key).select(F.col(key).alias("found")).distinct()
+    found = store_once(overlaps(docs, benchmark, text, key).select(F.col(key).alias("found")).distinct())
     return docs.join(found, docs[key].eqNullSafe(found["found"]), "left_anti")
 
 

@@ -195,7 +195,7 @@ def mask_secrets(docs: DataFrame, found: DataFrame, text: str = "text", key: str
     Secrets are matched by their value within the documents of their key, so
     rows that share a key each lose what they hold.  Other columns stay.
     """
-    per_doc = found.where("is_secret").groupBy(F.col("key").alias("found_in")).agg(F.collect_set("value").alias("found_values"))
+    per_doc = store_once(found.where("is_secret").groupBy(F.col("key").alias("found_in")).agg(F.collect_set("value").alias("found_values")))
     # Longest first: a secret may contain a shorter one.
     longest_first = F.transform(F.sort_array(F.transform("found_values", lambda v: F.struct(F.length(v), v.alias("v"))), asc=False), lambda x: x["v"])
     masked = F.when(F.col("found_values").isNull(), docs[text]).otherwise(

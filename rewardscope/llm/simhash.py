@@ -260,6 +260,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", ma
     return printed.join(member, "print").select(key, "print", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest
+    key.  Rows with a null key stay."""
+    found = near_duplicates(docs, text, key, max_distance)
+    copies = store_once(found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("copy")))
+    return docs.join(copies, docs[key] == copies["copy"], "left_anti")
+
+
 def near_duplicates_job(spark, data_dir: str) -> DataFrame:
     """Component of every document of the corpus, with its fingerprint in hex."""
     found = near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
