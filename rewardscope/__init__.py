@@ -14,4 +14,4 @@ building blocks they share, ``sources`` the schemas, readers and writers,
 incremental variants.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -23,12 +23,14 @@ def utc_wall(ts: str | Column) -> Column:
 
     Dates and text derived from it do not depend on the session time zone.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(ts).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    seconds = F.unix_micros(col(ts)).cast("decimal(20,0)") / 1_000_000
+    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of an instant."""
-    return F.to_date(utc_wall(ts))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86_400).cast("int"))
 
 
 def utc_text(ts: str | Column, fmt: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rewardscope.functions.columns import rank_bucket
 from rewardscope.functions.params import CONTROL_PCT, RANK_BUCKET_ELSE, RANK_BUCKETS, SINGLE_TASK_ROWS, TOP_N
 from rewardscope.operators.selection import nakamoto_positions
-from rewardscope.sources.sinks import materialize, materialize_counted
+from rewardscope.sources.sinks import store_once, materialize_counted
 
 
 def largest_group(rows: DataFrame, group_cols: Sequence[str]) -> int:
@@ -116,7 +116,7 @@ def rank_bucket_totals(
     the bucket, in the amount's type) and ``grand_total``, one row per
     non-empty bucket.
     """
-    totals = materialize(totals)
+    totals = store_once(totals)
     limit = max(upper for upper, _ in buckets)
     ordered = Window.orderBy(F.col(amount_col).desc(), F.col(entity_col).asc())
     top = totals.select(amount_col, F.row_number().over(ordered).alias("_rank")).where(F.col("_rank") <= limit)

@@ -44,7 +44,7 @@ def global_row_number(
     value_col: str,
     key_col: str,
     out_col: str = "rank",
-    materialize: bool = True,
+    store: bool = True,
     single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row ordered by
@@ -52,11 +52,11 @@ def global_row_number(
 
     Equal (value, key) pairs get distinct consecutive positions.  The bands,
     their counts and the ranks are three passes over the input, so with
-    ``materialize`` the input is first checkpointed to the shared checkpoint
+    ``store`` the input is first checkpointed to the shared checkpoint
     folder and its upstream plan runs once; its row count is then checked, and
     at most ``single_task_rows`` rows are ranked by one sort in one task.
     """
-    if materialize:
+    if store:
         df, rows = materialize_counted(df)
         if rows <= single_task_rows:
             whole = Window.orderBy(F.col(value_col).desc(), F.col(key_col).asc_nulls_first())

@@ -28,7 +28,7 @@ from rewardscope.operators.concentration import rank_bucket_totals, share_profil
 from rewardscope.operators.snapshots import latest_run, latest_run_per_date
 from rewardscope.operators.trends import peak_to_latest
 from rewardscope.plans.rollups import active_validator_history, daily_voting_lamports
-from rewardscope.sources.sinks import materialize, overwrite, warehouse_for
+from rewardscope.sources.sinks import store_once, overwrite, warehouse_for
 from rewardscope.sources.tables import read_table
 
 
@@ -292,7 +292,7 @@ def nakamoto_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily concentration, materialized once: the trailing window's
     anchor date and its averages both read the stored copy."""
-    return materialize(reward_concentration(read_table(spark, data_dir, "block_rewards")))
+    return store_once(reward_concentration(read_table(spark, data_dir, "block_rewards")))
 
 
 def trailing_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ from rewardscope.plans.rollups import (
     latest_price,
     latest_price_value,
 )
-from rewardscope.sources.sinks import materialize, overwrite, warehouse_for
+from rewardscope.sources.sinks import store_once, overwrite, warehouse_for
 from rewardscope.sources.tables import read_table
 
 
@@ -140,10 +140,10 @@ def dashboard_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = read_table(spark, data_dir, "blocks")
     daily = daily_rollup(read_table(spark, data_dir, "block_rewards"))
     return dashboard_headlines(
-        materialize(validator_revenue(snapshots, daily, blocks, mev)),
+        store_once(validator_revenue(snapshots, daily, blocks, mev)),
         read_table(spark, data_dir, "sol_prices"),
-        materialize(reward_concentration(daily)),
-        materialize(client_adoption_share(snapshots, mev, blocks)),
+        store_once(reward_concentration(daily)),
+        store_once(client_adoption_share(snapshots, mev, blocks)),
     )
 
 

@@ -104,15 +104,21 @@ def weekly_refresh(
 ) -> DataFrame:
     """Land the raw tables, then rebuild the models over them.
 
-    Steps run in order: rewards, blocks, prices, snapshots, transform.  A
-    step already marked finished for this ``as_of`` is skipped, so a stopped
-    run resumes; an exception in a step stops the run there.
+    Steps run in order: rewards, blocks, prices, snapshots, transform.  An
+    exception in a step stops the run there.  Every run has a folder of its own
+    for its tables and the markers of its finished steps: a stopped run started
+    again with the same parameters goes on after the last finished step, and
+    once a run has finished the next one starts afresh from the current input.
     ``stop_after`` ends the run after the named step (as a stop would).
 
     Returns one row per table written with the rows it holds at the end.
     """
-    out = f"{warehouse_for(spark, data_dir)}/weekly_refresh"
-    log = StepLog(spark, f"{out}/_steps/{as_of}-{days}")
+    runs = f"{warehouse_for(spark, data_dir)}/weekly_refresh/{as_of}-{days}"
+    number = 1
+    while StepLog(spark, f"{runs}/run-{number}/_steps").done("transform_run"):
+        number += 1
+    out = f"{runs}/run-{number}"
+    log = StepLog(spark, f"{out}/_steps")
     raw = {
         "raw_block_rewards": BLOCK_REWARDS,
         "raw_blocks": BLOCKS,

@@ -8,6 +8,8 @@ events sends one row per day per task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,11 @@ from rewardscope.operators.selection import nearest_rank_quantiles
 from rewardscope.operators.snapshots import latest_run, latest_run_per_date
 from rewardscope.plans.staging import strict_date, voting_rows
 from rewardscope.sources.sinks import (
-    ensure_checkpoint_dir,
-    materialize,
+    store_once,
     materialize_counted,
     overwrite,
     read_back,
     replace_partitions,
-    table_exists,
     warehouse_for,
 )
 from rewardscope.sources.tables import read_table
@@ -63,7 +63,7 @@ def daily_voting_lamports(rewards: DataFrame) -> DataFrame:
 def daily_rollup(rewards: DataFrame) -> DataFrame:
     """The daily vote-reward rollup, checkpointed to the shared checkpoint
     folder so that the models built from it do not re-read the events."""
-    return materialize(daily_voting_lamports(rewards))
+    return store_once(daily_voting_lamports(rewards))
 
 
 def validator_daily_rewards(rewards: DataFrame) -> DataFrame:
@@ -254,11 +254,10 @@ def repair_snapshot_table(spark: SparkSession, path: str, schema) -> DataFrame:
     are checkpointed to the shared checkpoint folder first, which cuts the
     lineage to the partitions being replaced.
     """
-    ensure_checkpoint_dir(spark)
     table = read_back(spark, path, schema)
     runs = table.groupBy("snapshot_date").agg(F.count_distinct("snapshot_timestamp").alias("_runs"))
     affected = table.join(F.broadcast(runs.where(F.col("_runs") > 1)), "snapshot_date", "left_semi")
-    repaired = latest_run_per_date(affected).checkpoint()
+    repaired = store_once(latest_run_per_date(affected))
     if repaired.isEmpty():
         return table
     return replace_partitions(repaired.select(*schema.fieldNames()), path, ["snapshot_date"])
@@ -318,14 +317,13 @@ def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_rerun_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies the snapshots into a table partitioned by date (once), replaces
-    the partitions of dates with a rerun by their latest run, and returns the
-    repaired table."""
+    """Copies the current snapshots into a new table partitioned by date,
+    replaces the partitions of dates with a rerun by their latest run, and
+    returns the repaired table."""
     from rewardscope.sources.schemas import VALIDATOR_SNAPSHOTS
 
-    path = f"{warehouse_for(spark, data_dir)}/validator_snapshots_repaired"
-    if not table_exists(spark, path):
-        overwrite(read_table(spark, data_dir, "validator_snapshots"), path, partition_by=["snapshot_date"])
+    path = f"{warehouse_for(spark, data_dir)}/validator_snapshots_repaired/{uuid.uuid4().hex}"
+    overwrite(read_table(spark, data_dir, "validator_snapshots"), path, partition_by=["snapshot_date"])
     return repair_snapshot_table(spark, path, VALIDATOR_SNAPSHOTS)
 
 

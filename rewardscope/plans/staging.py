@@ -63,8 +63,12 @@ def strict_date(text: str | F.Column, fmt: str = "yyyy-MM-dd") -> F.Column:
 
 def staged_prices(prices: DataFrame) -> DataFrame:
     """Every price row with its date parsed strictly; several prices per date
-    and repeated rows stay."""
-    return prices.select(strict_date("date").alias("price_date"), "sol_price_usd")
+    and repeated rows stay.
+
+    The check is a row filter, so a bad date fails the job whichever columns
+    are read afterwards."""
+    parsed = strict_date("date")
+    return prices.where(F.col("date").isNull() | parsed.isNotNull()).select(strict_date("date").alias("price_date"), "sol_price_usd")
 
 
 def staged_rewards_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,15 @@ def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
+def write_ndjson_by(df: DataFrame, path: str, column: str) -> None:
+    """Land rows as newline-delimited JSON with one folder per value of
+    ``column``; a rerun replaces the folders it has rows for.  The column also
+    stays in every line."""
+    keyed = df.withColumn(f"{column}_folder", F.col(column))
+    writer = keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", False)
+    writer.partitionBy(f"{column}_folder").json(path)
+
+
 def read_ndjson(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load newline-delimited JSON under a declared schema; a malformed line
     fails the job."""

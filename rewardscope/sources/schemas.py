@@ -149,10 +149,24 @@ NETWORK_MEV_BODY = StructType(
 
 PRICE_CHART_BODY = StructType([StructField("prices", ArrayType(ArrayType(DoubleType())))])
 
+VALIDATOR_SNAPSHOT_ARCHIVE = _schema(
+    ("snapshot_date", StringType()),
+    ("snapshot_timestamp", StringType()),
+    ("vote_pubkey", StringType()),
+    ("node_pubkey", StringType()),
+    ("activated_stake_lamports", LongType()),
+    ("commission", LongType()),
+    ("status", StringType()),
+)
+
+LEADER_SCHEDULE = _schema(("slot", LongType()), ("slot_timestamp", TimestampType()), ("leader", StringType()))
+
 TABLES: dict[str, StructType] = {
     "block_rewards": BLOCK_REWARDS,
     "blocks": BLOCKS,
     "validator_snapshots": VALIDATOR_SNAPSHOTS,
+    "validator_snapshot_archive": VALIDATOR_SNAPSHOT_ARCHIVE,
+    "leader_schedule": LEADER_SCHEDULE,
     "jito_mev": JITO_MEV,
     "sol_prices": SOL_PRICES,
     "fee_breakdown": FEE_BREAKDOWN,

@@ -59,14 +59,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue
-    from the stored copy, which cuts its lineage; a lost executor then
-    re-reads the copy instead of recomputing the plan."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def store_once(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a new Parquet folder under the shared
     checkpoint folder and continue from the stored copy.
@@ -91,11 +83,11 @@ def owned_path(spark: SparkSession, path: str) -> str:
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the number of rows, observed while
+    """``store_once`` that also returns the number of rows, observed while
     the rows are written (no extra pass).  A retried task could only make the
     count larger, never smaller."""
     seen = Observation("rows")
-    stored = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    stored = store_once(df.observe(seen, F.count(F.lit(1)).alias("n")))
     return stored, int(seen.get["n"])
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rewardscope.plans.mev import counted_pages, check_and_flatten
+from rewardscope.plans.mev import attach_network_totals, check_and_flatten, counted_pages
 from rewardscope.sources.schemas import JITO_MEV, MEV_EPOCH_PAYLOADS
 from rewardscope.sources.sinks import has_data, read_back, replace_partitions, warehouse_for
 from rewardscope.sources.tables import read_table
@@ -25,9 +26,8 @@ from rewardscope.streaming.sources import run_available, table_stream
 class EpochRebuild:
     """``foreachBatch`` target: land the batch, rebuild the epochs it touched."""
 
-    def __init__(self, out_dir: str, network: DataFrame):
+    def __init__(self, out_dir: str):
         self.out = out_dir.rstrip("/")
-        self.network = network
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -41,33 +41,34 @@ class EpochRebuild:
             return
         # Partition pruning on the touched epochs: only their pages are read.
         landed = read_back(spark, landed_path, MEV_EPOCH_PAYLOADS).join(F.broadcast(touched), "epoch", "left_semi")
-        checks, rows = check_and_flatten(counted_pages(landed), self.network)
+        checks, rows = check_and_flatten(counted_pages(landed))
         replace_partitions(checks.select("reason", "epoch"), f"{self.out}/checks", ["epoch"])
         if not rows.isEmpty():
-            columns = [c for c in JITO_MEV.fieldNames() if c != "epoch"] + ["epoch"]
-            replace_partitions(rows.select(*columns), f"{self.out}/rows", ["epoch"])
+            replace_partitions(rows, f"{self.out}/rows", ["epoch"])
 
 
 def flatten_mev_stream(
-    stream: DataFrame, network: DataFrame, out_dir: str, checkpoint: str, every: str | None = None
+    stream: DataFrame, out_dir: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery | None:
     """Flatten MEV pages as they land (all landed so far, or continuously
     with ``every``)."""
-    return run_available(stream.writeStream.foreachBatch(EpochRebuild(out_dir, network)), checkpoint, every=every)
+    return run_available(stream.writeStream.foreachBatch(EpochRebuild(out_dir)), checkpoint, every=every)
 
 
-def flattened_mev_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of every epoch whose latest check is good."""
+def flattened_mev_view(spark: SparkSession, out_dir: str, network: DataFrame) -> DataFrame:
+    """Rows of every epoch whose latest check is good, with the network totals
+    known now: a total that lands after its pages shows at the next read."""
     if not has_data(spark, f"{out_dir}/rows"):
         return spark.createDataFrame([], JITO_MEV)
     checks = spark.read.parquet(f"{out_dir}/checks")
     good = checks.where(F.col("reason").isNull()).select("epoch")
-    rows = read_back(spark, f"{out_dir}/rows", JITO_MEV)
-    return rows.join(F.broadcast(good), "epoch", "left_semi").select(*JITO_MEV.fieldNames())
+    stored = StructType([f for f in JITO_MEV.fields if not f.name.startswith("total_network_mev")])
+    rows = read_back(spark, f"{out_dir}/rows", stored).join(F.broadcast(good), "epoch", "left_semi")
+    return attach_network_totals(rows, network).select(*JITO_MEV.fieldNames())
 
 
 def mev_payload_stream_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = f"{warehouse_for(spark, data_dir)}/streams/mev_payload_stream_flatten"
     network = read_table(spark, data_dir, "network_mev_payloads")
-    flatten_mev_stream(table_stream(spark, data_dir, "mev_epoch_payloads"), network, f"{base}/out", f"{base}/checkpoint")
-    return flattened_mev_view(spark, f"{base}/out")
+    flatten_mev_stream(table_stream(spark, data_dir, "mev_epoch_payloads"), f"{base}/out", f"{base}/checkpoint")
+    return flattened_mev_view(spark, f"{base}/out", network)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rewardscope.sources.schemas import TABLES
+from rewardscope.sources.tables import table_path
 
 
 def landing_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,11 +26,11 @@ def landing_stream(spark: SparkSession, folder: str, name: str, max_files_per_tr
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``name.parquet`` files under a data folder, read as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    """The files of an input table as a stream, be it one file or a folder of
+    part files that more are added to.
+
+    The path is given as a pattern: Spark takes a plain path for a folder."""
+    return landing_stream(spark, f"{table_path(root, name)[:-1]}[t]", name, max_files_per_trigger)
 
 
 def run_available(

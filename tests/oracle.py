@@ -13,6 +13,8 @@ TABLES = [
     "block_rewards",
     "blocks",
     "validator_snapshots",
+    "validator_snapshot_archive",
+    "leader_schedule",
     "vote_account_payloads",
     "mev_epoch_payloads",
     "jito_mev",

@@ -17,6 +17,8 @@ MODULES = [
     "rewardscope.plans.economics",
     "rewardscope.plans.mev",
     "rewardscope.plans.extracts",
+    "rewardscope.plans.activity",
+    "rewardscope.plans.landing",
     "rewardscope.plans.quality",
     "rewardscope.plans.dashboard",
     "rewardscope.plans.refresh",

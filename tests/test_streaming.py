@@ -97,8 +97,8 @@ def test_mev_stream_repairs_epochs_when_pages_are_fetched_again(spark, sf001):
     out = f"{warehouse_root(spark)}/tests/mev-stream-{os.path.basename(base)}"
     for part in (early, late):
         part.coalesce(1).write.mode("append").parquet(landing)
-        stream_mev.flatten_mev_stream(landing_stream(spark, landing, "mev_epoch_payloads"), network, out, os.path.join(base, "ck"))
-    got = multiset(stream_mev.flattened_mev_view(spark, out))
+        stream_mev.flatten_mev_stream(landing_stream(spark, landing, "mev_epoch_payloads"), out, os.path.join(base, "ck"))
+    got = multiset(stream_mev.flattened_mev_view(spark, out, network))
     assert got == multiset(mev_plans.flatten_mev_pages(pages, network))
 
 
