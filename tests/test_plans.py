@@ -44,7 +44,8 @@ def test_daily_aggregation_is_partial_before_shuffle(spark, sf001):
     assert "partial_sum(lamports" in text and "partial_count(1)" in text
 
 
-def test_library_has_no_python_udfs_or_driver_collects():
+def test_validator_jobs_have_no_python_udfs_or_driver_collects():
+    """The text operators (``llm``) may use Arrow functions; nothing else does."""
     import pathlib
     import re
 
@@ -55,6 +56,7 @@ def test_library_has_no_python_udfs_or_driver_collects():
     offenders = [
         f"{path.name}:{n}"
         for path in root.rglob("*.py")
+        if "llm" not in path.relative_to(root).parts
         for n, line in enumerate(path.read_text().splitlines(), 1)
         if pattern.search(line)
     ]
