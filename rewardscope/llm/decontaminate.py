@@ -88,9 +88,13 @@ def agreement(words: Column, item: Column, shift: Column) -> Column:
 
 def long_overlap(agree: Column) -> Column:
     """Whether some run of 13 places (or all, if fewer) agrees in 11 of 13."""
-    run = F.least(F.size(agree), F.lit(OVERLAP_WORDS))
-    starts = F.sequence(F.lit(1), F.size(agree) - run + 1)
-    return F.exists(starts, lambda i: OVERLAP_WORDS * F.size(F.filter(F.slice(agree, i, run), lambda x: x == 1)) >= MIN_AGREEING * run)
+
+    def of(a: Column) -> Column:
+        run = F.least(F.size(a), F.lit(OVERLAP_WORDS))
+        starts = F.sequence(F.lit(1), F.size(a) - run + 1)
+        return F.exists(starts, lambda i: OVERLAP_WORDS * F.size(F.filter(F.slice(a, i, run), lambda x: x == 1)) >= MIN_AGREEING * run)
+
+    return let(agree, of)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

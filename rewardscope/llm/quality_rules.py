@@ -216,9 +216,11 @@ def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> Da
     """The rows of ``docs`` that :func:`judge` would keep, with all columns.
 
     Texts are judged where they are read, once to estimate the rules and once
-    to filter, so no text is moved or stored.
+    to filter, so no text is moved or stored; only the counts are, because a
+    filter on them would otherwise count again for each rule.
     """
-    model = fit(_votes(docs.select(signals(F.col(text)).alias("signals"))))
+    counted = store_once(docs.select(signals(F.col(text)).alias("signals")))
+    model = fit(_votes(counted))
     return docs.where(let(signals(F.col(text)), lambda s: ~base_failed(s) & (model.probability(rules(s)) >= threshold)))
 
 
