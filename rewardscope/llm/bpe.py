@@ -6,6 +6,8 @@ import functools
 import json
 import os
 
+import numpy as np
+import regex
 import tiktoken
 
 #: How byte-level BPE cuts a text into pieces that are merged on their own.
@@ -39,8 +41,21 @@ def vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 
 
 @functools.cache
-def encoder(path: str) -> tiktoken.Encoding:
+def encoder(path: str, pieces: str = PIECES) -> tiktoken.Encoding:
     """An encoder with the ids that the ``tokenizers`` library gives for this
     file, special strings inside texts included, at several times its speed."""
     ranks, special = vocabulary(path)
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pieces, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text.  White space of about a million characters in a row is
+    too much for the encoder's own search, so such texts are cut up here."""
+    try:
+        return encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        special = vocabulary(path)[1]
+        parts = regex.split(f"({'|'.join(map(regex.escape, special))})", text) if special else [text]
+        whole = encoder(path, r"(?s:.+)")
+        ids = [[special[part]] if part in special else whole.encode_ordinary(piece) for part in parts for piece in ([part] if part in special else regex.findall(PIECES, part))]
+        return np.array([i for piece in ids for i in piece], np.uint32)

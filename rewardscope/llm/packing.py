@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardscope.llm.bpe import encoder, tokenizer_path
+from rewardscope.llm.bpe import token_ids, tokenizer_path
 from rewardscope.sources.tables import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -87,7 +87,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     key_type = docs.schema[key].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokenizer), Packer(size, open_sequences)
+        packer = Packer(size, open_sequences)
         sequence_id = TaskContext.get().partitionId() << 33
         names = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -109,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
             key_arrow = batch.column(0).type
             done: list[list[tuple]] = []
             for name, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode.encode_to_numpy(words.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(words.as_py() or "", tokenizer), END_ID).astype("<u4")
                 done.extend(packer.add((name, len(ids)), ids))
                 if len(done) >= 512:
                     yield rows(done)
