@@ -94,13 +94,14 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> Profiles:
     """Profiles from texts with a language label; rows without one are ignored.
 
-    Of each language, the ``per_language`` texts with the smallest hashes are
-    read.  Tasks count their n-grams; only the profiles come to the driver.
+    Of each language, the ``per_language`` different texts with the smallest
+    hashes are read.  Tasks count their n-grams; only the profiles come to the driver.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    hashed = known.select("lang", F.xxhash64("text").alias("hash"))
+    # Copies count once, or a large group of them could fill the sample.
+    hashed = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
     in_order = Window.partitionBy("lang").orderBy("hash")
-    chosen = hashed.select("lang", "hash", F.row_number().over(in_order).alias("n")).where(F.col("n") <= per_language).select("lang", "hash").distinct()
+    chosen = hashed.select("lang", "hash", F.row_number().over(in_order).alias("n")).where(F.col("n") <= per_language).select("lang", "hash")
     sample = known.withColumn("hash", F.xxhash64("text")).join(chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rewardscope.sources.sinks import store_once
 from rewardscope.sources.tables import table_path
 
 #: Slots for hashed n-grams.
@@ -115,12 +116,20 @@ def _features(texts: pa.Array) -> pa.Array:
     return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on texts labelled 1 (good) or 0.  Of more than ``rows`` labelled
-    texts, half come from each class if it has so many, by smallest hash."""
-    known = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), (F.col(label) == 1).alias("good"), F.xxhash64(text).alias("hash"))
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
+    """Fit on the documents that ``labels`` marks as 1 (good) or 0.
+
+    Learns from at most ``rows`` different texts, half of each class, those
+    with the smallest hashes.  Only hashes meet the labels, and only the
+    features of the chosen texts come to the driver.
+    """
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), (F.col(label) == 1).alias("good"))
+    hashed = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    known = hashed.join(marks, "key").select("good", "hash").distinct()
     halves = [known.where(F.col("good") == side).orderBy("hash").limit(rows // 2) for side in (True, False)]
-    sample = halves[0].unionByName(halves[1]).select(_features("text").alias("slots"), "good").toArrow()
+    chosen = store_once(halves[0].unionByName(halves[1]))
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).join(F.broadcast(chosen), "hash").dropDuplicates(["hash", "good"])
+    sample = texts.select(_features("text").alias("slots"), "good").toArrow()
     good = np.array(sample.column("good").to_pylist(), bool)
     return fit([s.values.to_numpy() for s in sample.column("slots")], good)
 
@@ -140,6 +149,6 @@ def quality_scores_job(spark, data_dir: str) -> DataFrame:
     their id, is held out from learning."""
     docs, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = train(docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    model = train(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
