@@ -33,11 +33,6 @@ TOP_N = (10, 50, 100)
 OUTLIER_VALIDATORS = 10_000
 TRAILING_DAYS = 30
 
-# Largest group (entities of one day, rows of one ranking) that a job sorts in
-# a single task.  Larger groups are searched by value bands instead; the size
-# is checked on the data before the plan is chosen.
-SINGLE_TASK_ROWS = 250_000
-
 # Reward type of vote rewards, compared exactly (case and spaces matter).
 VOTING = "Voting"
 

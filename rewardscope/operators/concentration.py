@@ -2,9 +2,8 @@
 
 The inputs are already aggregated to one row per entity and group (a validator
 on a day, a leader on a day, a vote account over a range), so a group holds one
-row per validator however many raw events feed it.  A group is sorted in one
-task only after its size has been checked against ``SINGLE_TASK_ROWS``; larger
-groups go through the banded search, which never sorts a group whole.
+row per validator however many raw events feed it.  Groups of any size are
+ranked in slices by ``rewardscope.operators.ranking``.
 """
 
 from __future__ import annotations
@@ -15,18 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardscope.functions.columns import rank_bucket
-from rewardscope.functions.params import CONTROL_PCT, RANK_BUCKET_ELSE, RANK_BUCKETS, SINGLE_TASK_ROWS, TOP_N
-from rewardscope.operators.selection import nakamoto_positions
-from rewardscope.sources.sinks import store_once, materialize_counted
-
-
-def largest_group(rows: DataFrame, group_cols: Sequence[str]) -> int:
-    """Number of rows of the largest group (0 for no rows): one small
-    aggregate whose single value picks the plan."""
-    if not group_cols:
-        return rows.count()
-    biggest = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(biggest or 0)
+from rewardscope.functions.params import CONTROL_PCT, RANK_BUCKET_ELSE, RANK_BUCKETS, TOP_N
+from rewardscope.operators.ranking import positions
+from rewardscope.sources.sinks import store_once
 
 
 def share_profile(
@@ -36,7 +26,6 @@ def share_profile(
     amount_col: str,
     top_n: Sequence[int] = TOP_N,
     control_pct: int | None = CONTROL_PCT,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Per group: entity count, exact total, sum of the N largest amounts, and
     the Nakamoto coefficient.
@@ -46,57 +35,22 @@ def share_profile(
     amounts; it is NULL when the total is 0.  Sums of the N largest never
     depend on how ties fall.
 
-    ``df`` holds one row per entity and group; it is materialized once and the
-    size of its largest group is checked (for free when all rows together are
-    within the bound).  When every group has at most
-    ``single_task_rows`` rows, one shuffle and one sort per group give the
-    rank, running sum and total together.  Beyond that no group is sorted
-    whole: counts and totals are an aggregate, the N largest come from a group
-    limit each map task applies before the shuffle, and the coefficient from
-    the banded search in ``rewardscope.operators.selection``.
-
-    Output columns: the group columns, ``entities``, ``total``, ``top_<N>`` for
-    each N and, when ``control_pct`` is given, ``nakamoto_coefficient``.  Totals
-    are ``decimal(38,0)``.
+    ``df`` holds one row per entity and group.  Output columns: the group
+    columns, ``entities``, ``total``, ``top_<N>`` for each N and, when
+    ``control_pct`` is given, ``nakamoto_coefficient``.  Totals are
+    ``decimal(38,0)``.
     """
     g = list(group_cols)
-    rows, n = materialize_counted(df.select(*g, entity_col, F.col(amount_col).cast("decimal(38,0)").alias("_amount")))
-    if n <= single_task_rows or largest_group(rows, g) <= single_task_rows:
-        return _sorted_profile(rows, g, entity_col, top_n, control_pct)
-    return _banded_profile(rows, g, entity_col, top_n, control_pct)
-
-
-def _sorted_profile(rows: DataFrame, g: list[str], entity_col: str, top_n: Sequence[int], control_pct: int | None) -> DataFrame:
-    ordered = Window.partitionBy(*g).orderBy(F.col("_amount").desc(), F.col(entity_col).asc())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.select(
-        *g,
-        "_amount",
-        F.row_number().over(ordered).alias("_rank"),
-        F.sum("_amount").over(running).alias("_running"),
-        F.sum("_amount").over(whole).alias("_total"),
-    )
+    amounts = df.select(*g, entity_col, F.col(amount_col).cast("decimal(38,0)").alias("_amount"))
+    ranked = positions(amounts, g, "_amount", entity_col, running=True)
     aggs = [F.count(F.lit(1)).alias("entities"), F.sum("_amount").alias("total")]
-    aggs += [F.sum(F.when(F.col("_rank") <= n, F.col("_amount"))).alias(f"top_{n}") for n in top_n]
+    aggs += [F.sum(F.when(F.col("position") <= n, F.col("_amount"))).alias(f"top_{n}") for n in top_n]
     if control_pct is not None:
-        reached = (F.col("_running") * 100 >= F.col("_total") * control_pct) & (F.col("_total") != 0)
-        aggs.append(F.min(F.when(reached, F.col("_rank"))).cast("bigint").alias("nakamoto_coefficient"))
+        reached = (F.col("running_total") * 100 >= F.col("group_total") * control_pct) & (F.col("group_total") != 0)
+        aggs.append(F.min(F.when(reached, F.col("position"))).alias("nakamoto_coefficient"))
     return ranked.groupBy(*g).agg(*aggs)
 
 
-def _banded_profile(rows: DataFrame, g: list[str], entity_col: str, top_n: Sequence[int], control_pct: int | None) -> DataFrame:
-    out = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("entities"), F.sum("_amount").alias("total"))
-    if top_n:
-        ordered = Window.partitionBy(*g).orderBy(F.col("_amount").desc(), F.col(entity_col).asc())
-        top = rows.select(*g, "_amount", F.row_number().over(ordered).alias("_rank")).where(F.col("_rank") <= max(top_n))
-        sums = top.groupBy(*g).agg(*[F.sum(F.when(F.col("_rank") <= n, F.col("_amount"))).alias(f"top_{n}") for n in top_n])
-        out = out.join(sums, g, "left")
-    if control_pct is not None:
-        out = out.join(nakamoto_positions(rows, g, entity_col, "_amount", control_pct), g, "left")
-    return out
-
-
 def rank_bucket_totals(
     totals: DataFrame,
     entity_col: str,

@@ -1,81 +1,87 @@
-"""Global ranking without a single-partition sort.
-
-A plain ``row_number()`` over an unpartitioned window moves every row into one
-task.  Here rows are first cut into *bands* that are monotone in the sort
-order: a logarithmic bucket of the value, refined by a key prefix when a bucket
-holds one repeated value (a large tie, such as many validators earning exactly
-0).  Each band is ranked in its own task, and the rank of a row is its position
-inside the band plus the number of rows in earlier bands.  Band counts form a
-table whose size is bounded by the band code space, not by the data.
+"""Positions and running totals in sorted groups of any size.
+
+A window over a whole group sorts it in one task, which a large group (one day
+of a large validator set, or no grouping at all) outgrows.  Here the rows are
+range-partitioned by group, value and key, so that every task holds one slice
+of the overall order, however rows spread over groups and however many of them
+tie.  Each slice is numbered on its own; what the earlier slices of the group
+hold comes from a table with one row per group and slice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardscope.functions.params import SINGLE_TASK_ROWS
-from rewardscope.sources.sinks import materialize_counted
-
-# Buckets per doubling of the value; 64 makes a bucket about 1% wide.
-_RESOLUTION = 64
-# Characters of the key that split a bucket of equal values.
-_PREFIX = 2
-_POSITIVE = -1_000_000
-_NEGATIVE = 1_000_000
-
-
-def value_band(value: str) -> F.Column:
-    """Integer code, ascending in the order value-descending (NULL last)."""
-    v = F.col(value).cast("double")
-    magnitude = F.floor(F.log2(F.abs(v)) * _RESOLUTION).cast("bigint")
-    return (
-        F.when(v.isNull(), F.lit(2 * _NEGATIVE))
-        .when(F.isnan(v), F.lit(2 * _POSITIVE))
-        .when(v > 0, F.lit(_POSITIVE) - magnitude)
-        .when(v == 0, F.lit(0))
-        .otherwise(F.lit(_NEGATIVE) + magnitude)
-        .cast("bigint")
-    )
-
-
-def global_row_number(
-    df: DataFrame,
+from rewardscope.sources.sinks import store_once
+
+
+def positions(
+    rows: DataFrame,
+    group_cols: Sequence[str],
     value_col: str,
     key_col: str,
-    out_col: str = "rank",
-    store: bool = True,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    descending: bool = True,
+    running: bool = False,
 ) -> DataFrame:
+    """Add ``position`` (from 1) of each row in its group by value, then by
+    ``key_col``, and ``group_rows``.  With ``running`` also ``running_total``
+    of the values up to the row and ``group_total``.
+
+    NULL values come last in descending order and first in ascending order;
+    NULL group columns form a group.  Rows equal in value and key get distinct
+    positions.
+    """
+    g = list(group_cols)
+    order = [F.col(value_col).desc() if descending else F.col(value_col).asc(), F.col(key_col).asc_nulls_first()]
+    # Stored, so that later steps see the same slices.
+    sliced = store_once(rows.repartitionByRange(*g, *order).withColumn("_slice", F.spark_partition_id()))
+
+    totals = [F.count(F.lit(1)).alias("_n")] + ([F.sum(value_col).alias("_sum")] if running else [])
+    slices = sliced.groupBy(*g, "_slice").agg(*totals)
+    earlier = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
+    before = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows_before"), F.sum("_n").over(whole).alias("group_rows")]
+    if running:
+        before += [F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"), F.sum("_sum").over(whole).alias("group_total")]
+    named = [F.col(c).alias(f"_of_{c}") for c in [*g, "_slice"]]
+    offsets = slices.select(*named, *before)
+
+    inside = Window.partitionBy(*g, "_slice").orderBy(*order)
+    numbered = sliced.withColumn("position", F.row_number().over(inside))
+    if running:
+        numbered = numbered.withColumn("running_total", F.sum(value_col).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    same = F.lit(True)
+    for c in [*g, "_slice"]:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    joined = numbered.join(offsets, same)
+    added = [(F.col("_rows_before") + F.col("position")).cast("bigint").alias("position"), "group_rows"]
+    if running:
+        added += [(F.col("_sum_before") + F.coalesce("running_total", F.lit(0))).alias("running_total"), "group_total"]
+    return joined.select(*rows.columns, *added)
+
+
+def global_row_number(df: DataFrame, value_col: str, key_col: str, out_col: str = "rank") -> DataFrame:
     """Add ``out_col``: the 1-based position of each row ordered by
-    ``value_col`` descending, then ``key_col`` ascending (binary text order).
+    ``value_col`` descending, then ``key_col`` ascending (binary text order)."""
+    return positions(df, [], value_col, key_col).withColumnRenamed("position", out_col).drop("group_rows")
 
-    Equal (value, key) pairs get distinct consecutive positions.  The bands,
-    their counts and the ranks are three passes over the input, so with
-    ``store`` the input is first checkpointed to the shared checkpoint
-    folder and its upstream plan runs once; its row count is then checked, and
-    at most ``single_task_rows`` rows are ranked by one sort in one task.
+
+def nearest_rank_quantiles(
+    rows: DataFrame, group_cols: Sequence[str], key_col: str, value_col: str, quantiles: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Per group and quantile q = num / den: the value at 1-based position
+    ceil(q x n) of the group's n known values sorted ascending.
+
+    Output: the group columns and one column ``q<num>_<den>`` per quantile.
     """
-    if store:
-        df, rows = materialize_counted(df)
-        if rows <= single_task_rows:
-            whole = Window.orderBy(F.col(value_col).desc(), F.col(key_col).asc_nulls_first())
-            return df.withColumn(out_col, F.row_number().over(whole).cast("bigint"))
-    banded = df.withColumn("_vband", value_band(value_col))
-    stats = banded.groupBy("_vband").agg(
-        (F.min(value_col) == F.max(value_col)).alias("_single")
-    )
-    split = banded.join(stats, "_vband").withColumn(
-        "_sub", F.when(F.col("_single"), F.coalesce(F.substring(F.col(key_col), 1, _PREFIX), F.lit(""))).otherwise(F.lit(""))
-    )
-    counts = split.groupBy("_vband", "_sub").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(F.col("_vband").asc(), F.col("_sub").asc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select("_vband", "_sub", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_vband", "_sub").orderBy(F.col(value_col).desc(), F.col(key_col).asc_nulls_first())
-    return (
-        split.join(offsets, ["_vband", "_sub"], "left")
-        .withColumn(out_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_vband", "_sub", "_single", "_offset")
-    )
+    known = rows.select(*group_cols, key_col, value_col).where(F.col(value_col).isNotNull())
+    placed = positions(known, group_cols, value_col, key_col, descending=False)
+
+    def at(num: int, den: int) -> Column:
+        place = F.ceil(F.col("group_rows") * num / den)
+        return F.max(F.when(F.col("position") == place, F.col(value_col))).alias(f"q{num}_{den}")
+
+    return placed.groupBy(*group_cols).agg(*(at(num, den) for num, den in quantiles))

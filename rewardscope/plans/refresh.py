@@ -30,7 +30,7 @@ from rewardscope.plans.extracts import (
 from rewardscope.plans.rollups import daily_network_stats, daily_voting_lamports, validator_daily_rewards, validator_summary
 from rewardscope.plans.staging import staged_blocks, staged_prices, staged_rewards
 from rewardscope.sources.schemas import BLOCK_REWARDS, BLOCKS, RAW_SOL_PRICE, SOL_PRICES, VALIDATOR_SNAPSHOTS
-from rewardscope.sources.sinks import overwrite, read_back, table_exists, warehouse_for
+from rewardscope.sources.sinks import current_version, overwrite, read_back, table_exists, warehouse_for
 from rewardscope.sources.tables import read_table
 
 MARTS = ("validator_profitability", "stake_economics", "network_risk", "reward_concentration")
@@ -157,7 +157,7 @@ def weekly_refresh(
             tables[name] = landed(name)
     for mart in MARTS:
         if table_exists(spark, f"{out}/{mart}"):
-            tables[mart] = spark.read.parquet(f"{out}/{mart}")
+            tables[mart] = spark.read.parquet(current_version(spark, f"{out}/{mart}"))
     return row_counts(tables, "table_name")
 
 

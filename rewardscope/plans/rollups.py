@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardscope.functions.columns import exact_sum, exact_sum_sol, round_half_away, sol, utc_date
-from rewardscope.functions.params import DAYS_PER_EPOCH, MEV_RATE_EPOCHS, SINGLE_TASK_ROWS
-from rewardscope.operators.concentration import largest_group
-from rewardscope.operators.selection import nearest_rank_quantiles
+from rewardscope.functions.params import DAYS_PER_EPOCH, MEV_RATE_EPOCHS
+from rewardscope.operators.ranking import nearest_rank_quantiles
 from rewardscope.operators.snapshots import latest_run, latest_run_per_date
 from rewardscope.plans.staging import strict_date, voting_rows
 from rewardscope.sources.sinks import (
     store_once,
-    materialize_counted,
     overwrite,
     read_back,
     replace_partitions,
@@ -122,22 +120,12 @@ def daily_network_stats(rewards: DataFrame, exact: bool = False, accuracy: int =
 
     Approximate quartiles (the default) use a mergeable sketch with partial
     aggregation; ``exact=True`` gives nearest-rank quartiles (the value at
-    position ceil(q x n)): a day's totals are gathered in one aggregation
-    buffer only when the largest day is within ``SINGLE_TASK_ROWS``, and are
-    searched by value bands otherwise.
+    position ceil(q x n)).
     """
     daily = daily_voting_lamports(rewards)
     if exact:
-        daily, rows = materialize_counted(daily.select("reward_date", "pubkey", "lamports"))
-        if rows <= SINGLE_TASK_ROWS or largest_group(daily, ["reward_date"]) <= SINGLE_TASK_ROWS:
-            quartiles = daily.groupBy("reward_date").agg(
-                *[
-                    F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY lamports)").alias(name)
-                    for q, name in ((0.25, "q1_4"), (0.5, "q1_2"), (0.75, "q3_4"))
-                ]
-            )
-        else:
-            quartiles = nearest_rank_quantiles(daily, ["reward_date"], "pubkey", "lamports", [(1, 4), (1, 2), (3, 4)])
+        daily = store_once(daily.select("reward_date", "pubkey", "lamports"))
+        quartiles = nearest_rank_quantiles(daily, ["reward_date"], "pubkey", "lamports", [(1, 4), (1, 2), (3, 4)])
         stats = daily.groupBy("reward_date").agg(
             F.count(F.lit(1)).alias("active_validators"), exact_sum("lamports").alias("_total")
         ).join(quartiles, "reward_date")

@@ -6,19 +6,22 @@ inside the cluster's ``spark.checkpoint.dir``; there is no machine-local
 fallback, because executors on other hosts must see the same files.  Each data
 folder gets its own sub-folder, so results of different inputs never mix.
 
-Every write replaces what it owns (a whole table, or only the partitions it
-carries), so rerunning a step after a failure leaves one copy of each row.
+Every write replaces what it owns, so rerunning a step after a failure leaves
+one copy of each row.  A whole table is replaced by writing a new version beside
+the old one: readers see the latest version whose write has committed, a failed
+write changes nothing, and results read from an older version stay readable.
+Old versions are kept; whoever runs the warehouse decides when to delete them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rewardscope import __version__
@@ -82,37 +85,33 @@ def owned_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``store_once`` that also returns the number of rows, observed while
-    the rows are written (no extra pass).  A retried task could only make the
-    count larger, never smaller."""
-    seen = Observation("rows")
-    stored = store_once(df.observe(seen, F.count(F.lit(1)).alias("n")))
-    return stored, int(seen.get["n"])
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the latest committed version of the table at ``path``;
+    ``path`` itself for a table that was written without versions."""
+    committed = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = committed.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(committed)
+    return max((f.getPath().getParent().toString() for f in found), default=path)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` (inside the warehouse folder) with ``df``
-    and return it as read back."""
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` (inside the
+    warehouse folder) and return it as read back."""
     owned_path(df.sparkSession, path)
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_back(df.sparkSession, path, df.schema)
+    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by or []).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write ``df`` into the partitioned table at ``path``, replacing only the
-    partitions that ``df`` holds rows for; other partitions stay.  ``path``
+    """Write ``df`` into the current version of the partitioned table at
+    ``path``, replacing only the partitions that ``df`` holds rows for.  ``path``
     lies inside the warehouse folder."""
     owned_path(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(path)
+        .parquet(current_version(df.sparkSession, path))
     )
     return read_back(df.sparkSession, path, df.schema)
 
@@ -123,7 +122,7 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Partition columns keep their declared type (a ``yyyy-MM-dd`` text stays
     text instead of being inferred as a date).
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(current_version(spark, path)).select(*schema.fieldNames())
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -131,7 +130,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     marker only after every file of the write is committed, so a write that
     was stopped half-way does not count."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        spark.read.text(f"{current_version(spark, path)}/_SUCCESS").schema
     except AnalysisException:
         return False
     return True

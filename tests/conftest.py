@@ -41,6 +41,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffles in several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

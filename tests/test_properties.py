@@ -43,13 +43,13 @@ def test_profitable_count_never_rises_with_cost(spark, sf001):
     assert all(r["profitable"] + r["underwater"] == r["total"] for r in rows)
 
 
-def test_banded_rank_equals_brute_force(spark):
+def test_rank_equals_brute_force(spark, many_slices):
     rng = random.Random(7)
     # Made-up values with a large tie at 0 and at 1.5, negatives, and repeats.
     values = [0.0] * 300 + [1.5] * 80 + [rng.choice([-2.0, 0.001, 3.0, 1e-9, 250.0, rng.random() * 10]) for _ in range(400)]
     rows = [(f"{rng.choice('ABCDEFGHJKLMNPQRSTUVWXYZabcdefgh')}{i:05d}", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "key string, value double").repartition(7)
-    got = {r["key"]: r["rank"] for r in global_row_number(df, "value", "key", single_task_rows=0).collect()}
+    got = {r["key"]: r["rank"] for r in global_row_number(df, "value", "key").collect()}
     ordered = sorted(rows, key=lambda kv: (-kv[1], kv[0].encode()))
     want = {k: i + 1 for i, (k, _) in enumerate(ordered)}
     assert got == want

@@ -1,8 +1,4 @@
-"""The banded searches give exactly what sorting whole groups gives.
-
-Each case forces the banded path (a single-task bound of 0) and compares it
-with the sorted path and with a brute-force computation in Python.
-"""
+"""Ranks, shares and quartiles of groups cut into slices, against brute force."""
 
 from __future__ import annotations
 
@@ -13,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewardscope.operators.concentration import share_profile
-from rewardscope.operators.ranking import global_row_number
-from rewardscope.operators.selection import nearest_rank_quantiles
+from rewardscope.operators.ranking import global_row_number, nearest_rank_quantiles, positions
 from rewardscope.plans.rollups import daily_voting_lamports
 from rewardscope.sources.tables import read_table
 
+pytestmark = pytest.mark.usefixtures("many_slices")
+
 
 def brute_nakamoto(amounts, pct=33):
     total = sum(amounts)
@@ -32,15 +29,25 @@ def brute_nakamoto(amounts, pct=33):
 
 
 def profiles(df, **kw):
-    sorted_path = {r["g"]: r.asDict() for r in share_profile(df, ["g"], "e", "a", **kw).collect()}
-    banded_path = {r["g"]: r.asDict() for r in share_profile(df, ["g"], "e", "a", single_task_rows=0, **kw).collect()}
-    return sorted_path, banded_path
+    return {r["g"]: r.asDict() for r in share_profile(df, ["g"], "e", "a", **kw).collect()}
+
+
+def check_profiles(found, rows):
+    """Every field of every group, recomputed from ``(group, entity, amount)`` rows."""
+    by_group = {}
+    for g, _, a in rows:
+        by_group.setdefault(g, []).append(a)
+    assert found.keys() == by_group.keys()
+    for g, amounts in by_group.items():
+        top = sorted(amounts, reverse=True)
+        want = {"g": g, "entities": len(top), "total": sum(top), "nakamoto_coefficient": brute_nakamoto(top)}
+        assert found[g] == want | {f"top_{n}": sum(top[:n]) for n in (10, 50, 100)}
 
 
 def made_up_groups(spark, seed):
     rng = random.Random(seed)
     rows = []
-    # Made-up amounts: spread, heavy ties, near-equal values inside one band,
+    # Made-up amounts: spread, heavy ties, near-equal values,
     # negative and zero amounts, a zero-total group and single-row groups.
     for i in range(400):
         rows.append(("spread", f"e{i}", int(10 ** rng.uniform(0, 12))))
@@ -50,9 +57,7 @@ def made_up_groups(spark, seed):
         rows.append(("dense", f"e{i}", 10**12 + rng.randrange(0, 10**6)))
     for i in range(50):
         rows.append(("signed", f"e{i}", rng.randrange(-1000, 3000)))
-    # One logarithmic band [2^40, 2^40 + 1e10] whose middle holds 200 distinct
-    # values inside a single linear sub-band, where the 33% point and the
-    # median fall: this reaches the final sort.
+    # Two far values around 200 neighbours that hold the 33% point and the median.
     low = 2**40
     rows += [("cluster", "lo", low), ("cluster", "hi", low + 10**10)]
     rows += [("cluster", f"c{i}", low + 5 * 10**9 + i) for i in range(200)]
@@ -60,34 +65,40 @@ def made_up_groups(spark, seed):
     return rows, spark.createDataFrame(rows, "g string, e string, a bigint")
 
 
-def test_banded_profile_equals_sorted_profile_and_brute_force(spark):
+def test_profile_of_groups(spark):
     rows, df = made_up_groups(spark, 1)
-    sorted_path, banded_path = profiles(df)
-    assert sorted_path == banded_path
-    for g in {r[0] for r in rows}:
-        amounts = [a for gg, _, a in rows if gg == g]
-        assert banded_path[g]["nakamoto_coefficient"] == brute_nakamoto(amounts), g
-        assert banded_path[g]["top_10"] == sum(sorted(amounts, reverse=True)[:10])
+    check_profiles(profiles(df), rows)
+
+
+def test_a_null_group_is_a_group(spark):
+    rows = [(None, "a", 5), (None, "b", 4), ("x", "a", 1)]
+    check_profiles(profiles(spark.createDataFrame(rows, "g string, e string, a bigint")), rows)
+
+
+def test_one_group_and_one_large_tie_are_split(spark):
+    df = spark.range(4000).select(F.lit("g").alias("g"), F.concat(F.lit("same-start-"), "id").alias("e"), F.lit(7).alias("a"))
+    slices = positions(df, ["g"], "a", "e").where(F.col("group_rows") == 4000)
+    assert slices.agg(F.count_distinct("position")).first()[0] == 4000
+    sizes = df.repartitionByRange("g", F.desc("a"), "e").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 1500
 
 
 @pytest.mark.parametrize("n,k", [(10, 4), (30, 10), (60, 20), (100, 33)])
-def test_banded_equal_rewards(spark, n, k):
+def test_equal_rewards(spark, n, k):
     df = spark.createDataFrame([("d", f"v{i}", 10**9) for i in range(n)], "g string, e string, a bigint")
-    _, banded_path = profiles(df)
-    assert banded_path["d"]["nakamoto_coefficient"] == k
+    assert profiles(df)["d"]["nakamoto_coefficient"] == k
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_banded_daily_concentration_on_tables(spark, data, request):
+def test_daily_concentration_on_tables(spark, data, request):
     folder = request.getfixturevalue("sf001") if data == "sf0.01" else request.getfixturevalue("odd")
     daily = daily_voting_lamports(read_table(spark, folder, "block_rewards")).select(
         F.col("reward_date").alias("g"), F.col("pubkey").alias("e"), F.col("lamports").alias("a")
     )
-    sorted_path, banded_path = profiles(daily)
-    assert sorted_path == banded_path
+    check_profiles(profiles(daily), [tuple(r) for r in daily.collect()])
 
 
-def test_banded_quantiles_equal_nearest_rank(spark):
+def test_quantiles_equal_nearest_rank(spark):
     rows, df = made_up_groups(spark, 2)
     got = {r["g"]: r for r in nearest_rank_quantiles(df, ["g"], "e", "a", [(1, 4), (1, 2), (3, 4)]).collect()}
     for g in {r[0] for r in rows}:
@@ -96,12 +107,11 @@ def test_banded_quantiles_equal_nearest_rank(spark):
             assert got[g][col] == values[math.ceil(num * len(values) / den) - 1], (g, col)
 
 
-def test_rank_paths_agree(spark):
+def test_rank_with_ties(spark):
     rng = random.Random(5)
     # Made-up values with ties at 0 and repeats.
     rows = [(f"k{i:04d}", rng.choice([0.0, 0.0, 1.5, -2.0, rng.random() * 100])) for i in range(600)]
     df = spark.createDataFrame(rows, "key string, value double")
-    one = {r["key"]: r["rank"] for r in global_row_number(df, "value", "key").collect()}
-    banded = {r["key"]: r["rank"] for r in global_row_number(df, "value", "key", single_task_rows=0).collect()}
+    got = {r["key"]: r["rank"] for r in global_row_number(df, "value", "key").collect()}
     want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda kv: (-kv[1], kv[0])))}
-    assert one == banded == want
+    assert got == want

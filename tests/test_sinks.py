@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rewardscope.plans import extracts, rollups
 from rewardscope.sources.schemas import VALIDATOR_SNAPSHOTS
-from rewardscope.sources.sinks import overwrite, replace_partitions, warehouse_root
+from rewardscope.sources.sinks import overwrite, read_back, replace_partitions, warehouse_root
 from rewardscope.sources.tables import read_table
 
 
@@ -33,6 +33,22 @@ def test_overwrite_round_trip_is_lossless_and_idempotent(spark, sf001):
     assert first == second == multiset(src)
 
 
+def test_a_result_stays_readable_after_a_rerun(spark):
+    path = scratch_table(spark, "rerun")
+    first = overwrite(spark.range(3), path)
+    second = overwrite(spark.range(5), path)
+    assert (first.count(), second.count()) == (3, 5)
+    assert read_back(spark, path, first.schema).count() == 5
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    path = scratch_table(spark, "failed")
+    kept = overwrite(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        overwrite(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))).alias("id")), path)
+    assert read_back(spark, path, kept.schema).count() == 3
+
+
 def test_snapshot_written_twice_keeps_one_copy(spark):
     path = scratch_table(spark, "snap")
     day = snapshots(spark, [("v1", "n1", 10.0, "current", "2026-03-30"), ("v2", "n2", 20.0, "current", "2026-03-30")])
