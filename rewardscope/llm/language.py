@@ -23,6 +23,8 @@ from rewardscope.sources.tables import table_path
 PROFILE_NGRAMS = 400
 #: Profiles are learned from at most so many texts of each language.
 TEXTS_PER_LANGUAGE = 1000
+#: Parts in which the texts of a language are searched for the smallest hashes.
+SHARES = 64
 UNKNOWN = "und"
 _SPACE = 32
 
@@ -100,8 +102,13 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Copies count once, or a large group of them could fill the sample.
     hashed = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    in_order = Window.partitionBy("lang").orderBy("hash")
-    chosen = hashed.select("lang", "hash", F.row_number().over(in_order).alias("n")).where(F.col("n") <= per_language).select("lang", "hash")
+    # First the smallest hashes of every share of a language, then of all shares:
+    # a language with most of the texts is not sorted in one task.
+    chosen = hashed.withColumn("share", F.pmod("hash", F.lit(SHARES)))
+    for within in (["lang", "share"], ["lang"]):
+        in_order = Window.partitionBy(*within).orderBy("hash")
+        chosen = chosen.withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= per_language)
+    chosen = chosen.select("lang", "hash")
     sample = known.withColumn("hash", F.xxhash64("text")).join(chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
