@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rewardscope.llm.spdx import IDENTIFIERS
 from rewardscope.sources.tables import table_path
 
 #: Phrases that mention a licence, and their labels.
@@ -43,18 +44,15 @@ NOTICES = {
 PERMISSIVE = frozenset(
     ["0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC0-1.0", "ISC", "MIT", "Unlicense", "Zlib"]
 )
-#: Other identifiers that expressions may name.
-RESTRICTED = frozenset(
-    ["AGPL-3.0-only", "AGPL-3.0-or-later", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"]
-    + ["GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MPL-2.0"]
-)
-_KNOWN = {name.lower(): name for name in PERMISSIVE | RESTRICTED}
+_KNOWN = {name.lower(): name for name in IDENTIFIERS}
+#: Names of the GNU licences before they said whether later versions count.
+_OLDER = re.compile(r"((?:A|L)?GPL-\d\.\d|GFDL-\d\.\d)(\+?)", re.IGNORECASE)
 
 #: Lower-cases A-Z and turns every ASCII character that no word holds into a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _TAG = "spdx license identifier"
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_TERM = re.compile(r"[()]|[A-Za-z0-9.+\-]+")
+_TERM = re.compile(r"[()]|[A-Za-z0-9.+:\-]+")
 _PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 
 FOUND = (
@@ -70,11 +68,23 @@ FOUND = (
 )
 
 
+def current_name(identifier: str) -> str:
+    """An identifier as the licence list spells it today; others stay as they are."""
+    if older := _OLDER.fullmatch(identifier):
+        identifier = older[1] + ("-or-later" if older[2] else "-only")
+    elif identifier.lower() not in _KNOWN:
+        plain = identifier.removesuffix("+")
+        return _KNOWN.get(plain.lower(), identifier)
+    return _KNOWN.get(identifier.lower(), identifier)
+
+
 def parse_expression(text: str) -> tuple[frozenset[str], bool] | None:
     """Identifiers in a licence expression, and whether permissive licences
     satisfy it: ``OR`` needs one side, ``AND`` both, ``WITH`` adds an exception
     and changes nothing.  Reads as far as the text is an expression; None if
-    that is no complete one or names an unknown licence."""
+    that is no complete one.  Unlisted licences count as not permissive; where
+    an expression names nothing else, it is None unless they are marked as
+    ``LicenseRef``, because prose looks the same."""
     values: list[tuple[frozenset[str], bool]] = []
     waiting: list[str] = []
 
@@ -106,14 +116,21 @@ def parse_expression(text: str) -> tuple[frozenset[str], bool] | None:
         elif waiting and waiting[-1] == "WITH":
             values.append((frozenset(), True))
             after_value = True
-        elif name := _KNOWN.get(term.lower().removesuffix("+")):
-            values.append((frozenset([name]), name in PERMISSIVE))
+        elif term == ")" or operator in _PRECEDENCE:
+            return None
+        elif (name := current_name(term)) not in IDENTIFIERS and name.isalpha() and name.islower():
+            if not waiting or waiting.pop() == "(":
+                return None
             after_value = True
+            break  # prose goes on with "and" or "or"
         else:
-            return None
+            values.append((frozenset([name]), name in PERMISSIVE))
+            after_value = True
     while after_value and waiting and waiting[-1] != "(":
         apply()
-    return values[0] if after_value and not waiting else None
+    if not after_value or waiting:
+        return None
+    return values[0] if any(name in IDENTIFIERS or "LicenseRef-" in name for name in values[0][0]) else None
 
 
 @cache
