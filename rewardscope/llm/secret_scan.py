@@ -1,6 +1,7 @@
 """Finding leaked credentials, with a random forest against false alarms.
 
-A pattern picks strings that could be a key or a token.  Most are not: card
+Patterns pick strings that could be a key or a token, and whatever is assigned
+to a name such as ``password``.  Most are not secret: card
 numbers, file names, commit ids and plain long words look alike.  A random
 forest, trained on labelled findings, decides from what the string looks like
 (length, character transitions, how much of it ordinary words cover) and where
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 
@@ -24,8 +26,14 @@ from pyspark.sql import types as T
 from rewardscope.sources.sinks import store_once
 from rewardscope.sources.tables import table_path
 
-#: Strings of key-like characters; only those with a digit are candidates.
+#: Strings of key-like characters; only those with a digit are candidates wherever they stand.
 KEY_LIKE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
+#: A quoted value assigned to the name of a credential, of any length and characters.
+ASSIGNED = re.compile(
+    r"""(?:token|secret|passphrase|passw(?:or)?d|pwd|credential|(?:api|access|auth|private|signing|encryption)[_-]?key)\w{0,40}["']?"""
+    r"""\s{0,20}[=:]\s{0,20}(?P<quote>["'])(?P<value>(?:\\.|(?!(?P=quote))[^\\\r\n])+)(?P=quote)""",
+    re.IGNORECASE,
+)
 #: Characters kept on either side of a candidate.
 CONTEXT = 60
 CANDIDATES = T.ArrayType(
@@ -40,15 +48,26 @@ TRAINING_ROWS = 20_000
 MASK = "[SECRET]"
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates start and end, in text order.  A key-like string inside
+    an assigned value is part of it."""
+    spans = [m.span("value") for m in ASSIGNED.finditer(text)]
+    ends = [b for _, b in spans]
+    for m in KEY_LIKE.finditer(text):
+        at = bisect_left(ends, m.end())
+        if any(c.isdigit() for c in m.group()) and not (at < len(ends) and spans[at][0] <= m.start()):
+            spans.append(m.span())
+    return sorted(spans)
+
+
 @F.arrow_udf(CANDIDATES)
 def _candidates(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts:
         text = text.as_py() or ""
-        spans = [m.span() for m in KEY_LIKE.finditer(text) if any(c.isdigit() for c in m.group())]
         rows.append([
             {"value": text[a:b], "start": a, "before": text[max(0, a - CONTEXT) : a], "after": text[b : b + CONTEXT]}
-            for a, b in spans
+            for a, b in candidate_spans(text)
         ])
     return pa.array(rows, pa.list_(pa.struct({"value": pa.string(), "start": pa.int32(), "before": pa.string(), "after": pa.string()})))
 
@@ -166,11 +185,11 @@ def train(labelled: DataFrame, trees: int = 40, depth: int = 8, rows: int = TRAI
 def label_by_assignment(found: DataFrame) -> DataFrame:
     """Labels for findings where no reviewed ones exist.
 
-    A mixed string in quotes that is assigned to a name such as ``token`` or
+    A string in quotes, not of digits alone, that is assigned to a name such as ``token`` or
     ``api_key`` is a secret; digits alone, and strings that nothing is assigned
     to, are not.  Other findings stay unlabelled.
     """
-    assigned = F.col("before").rlike(r"""(?i)(token|secret|passw(or)?d|pwd|key|credential)\w*["']?\s*[=:]\s*["']$""")
+    assigned = F.col("before").rlike(r"""(?i)(token|secret|passphrase|passw(or)?d|pwd|key|credential)\w*["']?\s*[=:]\s*["']$""")
     return found.withColumn(
         "is_secret",
         F.when(F.col("value").rlike(r"^[0-9_+/\-]+$"), False).when(assigned, True).when(~F.col("before").rlike(r"""[=:]\s*["']?$"""), False),
@@ -193,13 +212,18 @@ def mask_secrets(docs: DataFrame, found: DataFrame, text: str = "text", key: str
     """``docs`` with every secret in ``found`` replaced by ``[SECRET]``.
 
     Secrets are matched by their value within the documents of their key, so
-    rows that share a key each lose what they hold.  Other columns stay.
+    rows that share a key each lose what they hold.  Those that aren't key-like
+    may be ordinary words and go only where they stand in quotes.  Other columns
+    stay.
     """
-    per_doc = store_once(found.where("is_secret").groupBy(F.col("key").alias("found_in")).agg(F.collect_set("value").alias("found_values")))
+    key_like = F.col("value").rlike(f"^{KEY_LIKE.pattern}$") & F.col("value").rlike("[0-9]")
+    quote = F.when(key_like, "").otherwise(F.right("before", F.lit(1)))
+    secret = F.struct(F.length("value").alias("length"), F.concat(quote, "value", quote).alias("value"), F.concat(quote, F.lit(MASK), quote).alias("mask"))
+    per_doc = store_once(found.where("is_secret").groupBy(F.col("key").alias("found_in")).agg(F.collect_set(secret).alias("found_values")))
     # Longest first: a secret may contain a shorter one.
-    longest_first = F.transform(F.sort_array(F.transform("found_values", lambda v: F.struct(F.length(v), v.alias("v"))), asc=False), lambda x: x["v"])
+    longest_first = F.sort_array("found_values", asc=False)
     masked = F.when(F.col("found_values").isNull(), docs[text]).otherwise(
-        F.aggregate(longest_first, docs[text], lambda left, value: F.replace(left, value, F.lit(MASK)))
+        F.aggregate(longest_first, docs[text], lambda left, found: F.replace(left, found["value"], found["mask"]))
     )
     joined = docs.join(per_doc, docs[key].eqNullSafe(per_doc["found_in"]), "left")
     return joined.select(*(masked.alias(c) if c == text else docs[c] for c in docs.columns))
