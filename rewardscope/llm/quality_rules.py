@@ -1,9 +1,10 @@
 """Document quality by weak supervision.
 
 Each rule looks at one signal of a text and votes for "good", votes for "poor"
-or abstains.  No rule is trusted alone and none can reject a text by itself:
-expectation-maximisation over all documents estimates how often each rule is
-right, from how the rules agree with each other, and a document is kept if its
+or abstains.  Texts are poor in different ways, and a noisy one need not repeat
+itself: each kind of poor text is told from good ones by its own rules, and says
+nothing about the others.  Expectation-maximisation over all documents estimates
+how common each kind is and how its rules vote, and a document is kept if its
 posterior probability of being good is high enough.
 
 Votes of all documents collapse into one row per distinct vote pattern (at
@@ -93,25 +94,26 @@ def base_failed(s: Column) -> Column:
 def rules(s: Column) -> dict[str, Column]:
     """The vote of each rule on the signals ``s``: 1 good, -1 poor, 0 abstain.
 
-    Prose free of symbols speaks for a text.  Not repeating itself doesn't:
-    symbol noise rarely does, so those rules abstain when they find nothing.
+    Prose free of symbols and a rich vocabulary speak for a text.  The other
+    rules abstain when they find nothing.
     """
     n = s["n_words"]
     mean_length = s["word_chars"] / F.greatest(n, F.lit(1))
     richness = s["n_distinct"] / F.sqrt(F.greatest(n, F.lit(1)).cast("double"))
     poor = {
-        "symbols": 25 * s["n_symbols"] > s["word_chars"],
-        "marked_words": 3 * s["n_symbols"] > n,
+        "symbols": (25 * s["n_symbols"] > s["word_chars"]) | (3 * s["n_symbols"] > n),
         "repeats": 4 * s["n_repeat_words"] > n,
         "lines": 10 * s["n_dup_lines"] > n,
         "richness": richness < 2.5,
         "word_length": (mean_length < 2) | (mean_length > 15),
     }
-    good = {"symbols": 200 * s["n_symbols"] < s["word_chars"], "marked_words": 20 * s["n_symbols"] < n}
+    good = {"symbols": (200 * s["n_symbols"] < s["word_chars"]) & (20 * s["n_symbols"] < n), "richness": richness > 4}
     return {r: F.when(p, -1).when(good.get(r, F.lit(False)), 1).otherwise(0) for r, p in poor.items()}
 
 
-RULES = ("symbols", "marked_words", "repeats", "lines", "richness", "word_length")
+#: Kinds of poor texts, and the rules that tell each from good ones.
+KINDS = {"noise": ("symbols",), "repeated lines": ("lines",), "repetition": ("repeats", "richness"), "odd words": ("word_length",)}
+RULES = tuple(r for kind in KINDS.values() for r in kind)
 
 
 #: Probabilities of a rule's votes: poor (-1), abstain (0), good (1).
@@ -120,35 +122,40 @@ Votes = dict[int, float]
 
 @dataclass(frozen=True)
 class VoteModel:
-    """``good_share`` of all documents, and how each rule votes on good and on
-    poor documents."""
+    """Shares of good documents and of each kind of poor ones, and how each rule
+    votes on good documents and on those of its kind.  On other kinds it votes
+    as on good ones."""
 
     good_share: float
+    poor_shares: dict[str, float]
     on_good: dict[str, Votes]
     on_poor: dict[str, Votes]
 
-    def weight(self, rule: str, vote: int) -> float:
-        """Evidence of one vote: log-odds of good against poor."""
-        return math.log(self.on_good[rule][vote] / self.on_poor[rule][vote])
+    def ratio(self, rule: str, vote: int) -> float:
+        """How much more often the rule votes so on its kind than on good documents."""
+        return self.on_poor[rule][vote] / self.on_good[rule][vote]
 
-    @property
-    def prior(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
+    def odds(self, kind: str, votes: dict[str, int]) -> float:
+        """Odds of a document being of this poor kind against being good."""
+        return self.poor_shares[kind] / self.good_share * math.prod(self.ratio(r, votes[r]) for r in KINDS[kind])
 
     def probability(self, votes: dict[str, Column]) -> Column:
         """Posterior probability that a document with these votes is good."""
-        odds = F.lit(self.prior)
-        for rule, vote in votes.items():
-            poor, none, good = (self.weight(rule, v) for v in (-1, 0, 1))
-            odds = odds + F.when(vote > 0, good).when(vote < 0, poor).otherwise(none)
-        return 1 / (1 + F.exp(-odds))
+        against = F.lit(1.0)
+        for kind, names in KINDS.items():
+            odds = F.lit(self.poor_shares[kind] / self.good_share)
+            for r in names:
+                odds = odds * F.when(votes[r] > 0, self.ratio(r, 1)).when(votes[r] < 0, self.ratio(r, -1)).otherwise(self.ratio(r, 0))
+            against = against + odds
+        return 1 / against
 
 
-#: Before any document is read, a vote is taken to be right four times as often as wrong.
+#: Before any document is read: rules rarely object to good documents, and to half of their kind.
 START = VoteModel(
     0.8,
-    {r: {-1: 0.1, 0: 0.5, 1: 0.4} for r in RULES},
-    {r: {-1: 0.4, 0: 0.5, 1: 0.1} for r in RULES},
+    {kind: 0.2 / len(KINDS) for kind in KINDS},
+    {r: {-1: 0.01, 0: 0.5, 1: 0.49} for r in RULES},
+    {r: {-1: 0.5, 0: 0.45, 1: 0.05} for r in RULES},
 )
 
 
@@ -170,24 +177,26 @@ def estimate(patterns: list[tuple[dict[str, int], int]], rounds: int = 50, start
     comes back as it is.
     """
     total, model = sum(n for _, n in patterns), START
-    start_good = start_weight * total * START.good_share
-    start_poor = start_weight * total - start_good
+    weight = start_weight * total
     for _ in range(rounds if total else 0):
-        good = {(r, v): start_good * START.on_good[r][v] for r in RULES for v in (-1, 0, 1)}
-        poor = {(r, v): start_poor * START.on_poor[r][v] for r in RULES for v in (-1, 0, 1)}
-        n_good, n_poor = start_good, start_poor
+        n_good, n_poor = weight * START.good_share, {k: weight * share for k, share in START.poor_shares.items()}
+        good = {r: {v: n_good * p for v, p in START.on_good[r].items()} for r in RULES}
+        poor = {r: {v: n_poor[k] * p for v, p in START.on_poor[r].items()} for k, names in KINDS.items() for r in names}
         for pattern, n in patterns:
-            odds = model.prior + sum(model.weight(r, v) for r, v in pattern.items())
-            share = n / (1 + math.exp(-odds))
+            odds = {k: model.odds(k, pattern) for k in KINDS}
+            share = n / (1 + sum(odds.values()))
             n_good += share
-            n_poor += n - share
-            for vote in pattern.items():
-                good[vote] += share
-                poor[vote] += n - share
+            for kind, names in KINDS.items():
+                n_poor[kind] += share * odds[kind]
+                for r in names:
+                    poor[r][pattern[r]] += share * odds[kind]
+                    good[r][pattern[r]] += n - share * odds[kind]
+        everything = n_good + sum(n_poor.values())
         model = VoteModel(
-            n_good / (n_good + n_poor),
-            {r: {v: good[r, v] / n_good for v in (-1, 0, 1)} for r in RULES},
-            {r: {v: poor[r, v] / n_poor for v in (-1, 0, 1)} for r in RULES},
+            n_good / everything,
+            {k: n / everything for k, n in n_poor.items()},
+            {r: {v: n / sum(votes.values()) for v, n in votes.items()} for r, votes in good.items()},
+            {r: {v: n / sum(votes.values()) for v, n in votes.items()} for r, votes in poor.items()},
         )
     return model
 
