@@ -24,6 +24,11 @@ JOB_MODULES = (
     "rewardscope.plans.economics",
     "rewardscope.plans.mev",
     "rewardscope.plans.extracts",
+    "rewardscope.plans.activity",
+    "rewardscope.plans.landing",
+    "rewardscope.plans.lifecycle",
+    "rewardscope.plans.statements",
+    "rewardscope.plans.repair",
     "rewardscope.plans.quality",
     "rewardscope.plans.dashboard",
     "rewardscope.plans.refresh",

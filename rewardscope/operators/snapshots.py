@@ -7,6 +7,9 @@ time, kept as ISO text and compared as time.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,13 @@ def run_time(c: str = "snapshot_timestamp") -> F.Column:
     return F.to_timestamp_ntz(F.col(c))
 
 
+def together(snapshots: Iterable[DataFrame], *columns: str) -> DataFrame:
+    """The date, validator and given columns of several snapshot tables, with
+    ``at``: the capture time of the run."""
+    rows = [s.select("snapshot_date", "vote_pubkey", run_time().alias("at"), *columns) for s in snapshots]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def latest_run(snapshots: DataFrame, date_col: str = "snapshot_date", time_col: str = "snapshot_timestamp") -> DataFrame:
     """Rows of the latest run of the greatest snapshot date.
 

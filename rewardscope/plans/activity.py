@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rewardscope.functions.columns import utc_date
 from rewardscope.functions.params import LAMPORTS_PER_SOL
-from rewardscope.operators.snapshots import run_time
+from rewardscope.operators.snapshots import run_time, together
 from rewardscope.plans.staging import is_voting
 from rewardscope.sources.tables import read_table
 
@@ -24,10 +24,7 @@ def validator_churn(*snapshots: DataFrame) -> DataFrame:
     dates, one row each, is ordered as a whole; validators meet their own row
     of the date before by key.
     """
-    rows = [s.select("snapshot_date", "vote_pubkey", run_time().alias("at"), "status") for s in snapshots]
-    every = rows[0]
-    for more in rows[1:]:
-        every = every.unionByName(more)
+    every = together(snapshots, "status")
     status = every.groupBy("snapshot_date", "vote_pubkey").agg(F.max_by("status", "at").alias("status"))
     in_order = Window.orderBy("snapshot_date")
     dates = every.select("snapshot_date").distinct().withColumn("next_date", F.lead("snapshot_date").over(in_order))
@@ -84,9 +81,9 @@ def commission_revenue_split(rewards: DataFrame, mev: DataFrame) -> DataFrame:
         .agg(F.sum(kept.cast(wide)).alias("kept"), F.sum(F.col("lamports").cast(wide)).alias("lamports"))
     )
     voting = daily.groupBy(F.col("pubkey").alias("vote_pubkey")).agg(F.sum("kept").alias("k"), F.sum("lamports").alias("l"), F.count(F.lit(1)).alias("days"))
-    per_day = lambda amount: amount / LAMPORTS_PER_SOL / F.col("days")
     k, all_ = F.col("k").cast("double") / 100, F.col("l").cast("double")
-    voting = voting.select("vote_pubkey", per_day(k).alias("voting_kept"), per_day(all_ - k).alias("voting_passed"))
+    days = LAMPORTS_PER_SOL * F.col("days")
+    voting = voting.select("vote_pubkey", (k / days).alias("voting_kept"), ((all_ - k) / days).alias("voting_passed"))
 
     latest = mev.agg(F.max("epoch")).scalar()
     counted = mev.where((F.col("epoch") >= latest - MEV_EPOCHS) & (F.col("epoch") < latest))

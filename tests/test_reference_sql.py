@@ -18,6 +18,9 @@ MODULES = [
     "rewardscope.plans.mev",
     "rewardscope.plans.extracts",
     "rewardscope.plans.activity",
+    "rewardscope.plans.lifecycle",
+    "rewardscope.plans.statements",
+    "rewardscope.plans.repair",
     "rewardscope.plans.landing",
     "rewardscope.plans.quality",
     "rewardscope.plans.dashboard",
