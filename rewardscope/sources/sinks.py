@@ -93,11 +93,16 @@ def current_version(spark: SparkSession, path: str) -> str:
     return max((f.getPath().getParent().toString() for f in found), default=path)
 
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """A new folder for the next version of the table or files at ``path``, which
+    lies inside the warehouse folder."""
+    return f"{owned_path(spark, path)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Make ``df`` the current version of the table at ``path`` (inside the
     warehouse folder) and return it as read back."""
-    owned_path(df.sparkSession, path)
-    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(df.sparkSession, path)
     df.write.partitionBy(*partition_by or []).parquet(version)
     return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
