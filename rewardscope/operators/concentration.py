@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rewardscope.functions.columns import rank_bucket
 from rewardscope.functions.params import CONTROL_PCT, RANK_BUCKET_ELSE, RANK_BUCKETS, TOP_N
-from rewardscope.operators.ranking import positions
+from rewardscope.operators.ranking import in_slices, number_slices, slice_totals
 from rewardscope.sources.sinks import store_once
 
 
@@ -41,14 +41,27 @@ def share_profile(
     ``decimal(38,0)``.
     """
     g = list(group_cols)
-    amounts = df.select(*g, entity_col, F.col(amount_col).cast("decimal(38,0)").alias("_amount"))
-    ranked = positions(amounts, g, "_amount", entity_col, running=True)
-    aggs = [F.count(F.lit(1)).alias("entities"), F.sum("_amount").alias("total")]
-    aggs += [F.sum(F.when(F.col("position") <= n, F.col("_amount"))).alias(f"top_{n}") for n in top_n]
+    sliced = in_slices(df.selectExpr(*g, entity_col, f"CAST({amount_col} AS DECIMAL(38,0)) AS _amount"), g, "_amount", entity_col)
+    # The running total of a slice peaks after its last positive amount, or at its first row.
+    slices = slice_totals(sliced, g, values="sum(_amount)", peak="greatest(sum(greatest(_amount, 0)), max(_amount))")
+
+    # Only slices that hold one of the wanted ranks are numbered, and a group's first slice, which
+    # carries its totals; slices that lie wholly above a rank add their sum.
+    group = f"OVER (PARTITION BY {', '.join(g) or '1'})"
+    ends = "rows_before + rows_here"
+    above = [f"sum(if({ends} <= {n}, values_here, null)) {group} AS above_{n}" for n in top_n]
+    wanted = ["rows_before = 0", *(f"(rows_before < {n} AND {ends} > {n})" for n in top_n)]
+    aggs = ["any_value(group_rows) AS entities", "any_value(group_values) AS total"]
+    for n in top_n:
+        single = f"sum(_amount) FILTER (WHERE {ends} > {n} AND position <= {n})"
+        aggs.append(f"coalesce(any_value(above_{n}) + {single}, any_value(above_{n}), {single}) AS top_{n}")
     if control_pct is not None:
-        reached = (F.col("running_total") * 100 >= F.col("group_total") * control_pct) & (F.col("group_total") != 0)
-        aggs.append(F.min(F.when(reached, F.col("position"))).alias("nakamoto_coefficient"))
-    return ranked.groupBy(*g).agg(*aggs)
+        enough = f"* 100 >= group_values * {control_pct} AND group_values != 0"
+        above.append(f"min(if((values_before + peak_here) {enough}, _slice, null)) {group} AS reached_in")
+        wanted.append("_slice <=> reached_in")
+        aggs.append(f"min(position) FILTER (WHERE running_total {enough}) AS nakamoto_coefficient")
+    numbered = number_slices(sliced, slices.selectExpr("*", *above).where(" OR ".join(wanted)), g, "_amount", entity_col, running=True)
+    return numbered.groupBy(*g).agg(*map(F.expr, aggs))
 
 
 def rank_bucket_totals(

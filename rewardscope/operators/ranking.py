@@ -12,55 +12,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardscope.sources.sinks import store_once
 
 
-def positions(
-    rows: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    key_col: str,
-    descending: bool = True,
-    running: bool = False,
+def _order(value_col: str, key_col: str, descending: bool) -> str:
+    return f"{value_col} {'DESC' if descending else 'ASC'}, {key_col} ASC NULLS FIRST"
+
+
+def in_slices(rows: DataFrame, group_cols: Sequence[str], value_col: str, key_col: str, descending: bool = True) -> DataFrame:
+    """The rows in ordered slices, numbered by ``_slice``: all of a group's rows in
+    a slice come before those in the next one.  Stored, so that later steps see
+    the same slices."""
+    value = F.desc(value_col) if descending else F.asc(value_col)
+    placed = rows.repartitionByRange(*group_cols, value, F.asc_nulls_first(key_col))
+    return store_once(placed.withColumn("_slice", F.spark_partition_id()))
+
+
+def slice_totals(sliced: DataFrame, group_cols: Sequence[str], **sums: str) -> DataFrame:
+    """One row per group and slice: ``rows_here``, ``rows_before`` in earlier
+    slices of the group and ``group_rows``; for every further aggregate ``x`` (as
+    SQL text) also ``x_here``, ``x_before`` and ``group_x``."""
+    named = {"rows": "count(1)"} | sums
+    group = f"PARTITION BY {', '.join(group_cols) or '1'}"
+    earlier = f"({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = sliced.groupBy(*group_cols, "_slice").agg(*(F.expr(f"{a} AS {n}_here") for n, a in named.items()))
+    around = [f"coalesce(sum({n}_here) OVER {earlier}, 0) AS {n}_before" for n in named]
+    return totals.selectExpr("*", *around, *(f"sum({n}_here) OVER ({group}) AS group_{n}" for n in named))
+
+
+def number_slices(
+    sliced: DataFrame, totals: DataFrame, group_cols: Sequence[str], value_col: str, key_col: str, descending: bool = True, running: bool = False
 ) -> DataFrame:
+    """Add ``position`` in the group to the rows of the slices that ``totals``
+    lists, and with ``running`` the ``running_total`` of values up to the row.
+    Rows of other slices are left out before anything is sorted."""
+    keys = [*group_cols, "_slice"]
+    named = totals.withColumnsRenamed({c: f"_of_{c}" for c in keys})
+    inside = f"(PARTITION BY {', '.join(keys)} ORDER BY {_order(value_col, key_col, descending)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    added = [f"rows_before + count(1) OVER {inside} AS position"]
+    if running:
+        added.append(f"values_before + coalesce(sum({value_col}) OVER {inside}, 0) AS running_total")
+    return sliced.join(named, F.expr(" AND ".join(f"{c} <=> _of_{c}" for c in keys))).selectExpr("*", *added)
+
+
+def positions(rows: DataFrame, group_cols: Sequence[str], value_col: str, key_col: str, descending: bool = True) -> DataFrame:
     """Add ``position`` (from 1) of each row in its group by value, then by
-    ``key_col``, and ``group_rows``.  With ``running`` also ``running_total``
-    of the values up to the row and ``group_total``.
+    ``key_col``, and ``group_rows``.
 
     NULL values come last in descending order and first in ascending order;
     NULL group columns form a group.  Rows equal in value and key get distinct
     positions.
     """
-    g = list(group_cols)
-    order = [F.col(value_col).desc() if descending else F.col(value_col).asc(), F.col(key_col).asc_nulls_first()]
-    # Stored, so that later steps see the same slices.
-    sliced = store_once(rows.repartitionByRange(*g, *order).withColumn("_slice", F.spark_partition_id()))
-
-    totals = [F.count(F.lit(1)).alias("_n")] + ([F.sum(value_col).alias("_sum")] if running else [])
-    slices = sliced.groupBy(*g, "_slice").agg(*totals)
-    earlier = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    before = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows_before"), F.sum("_n").over(whole).alias("group_rows")]
-    if running:
-        before += [F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"), F.sum("_sum").over(whole).alias("group_total")]
-    named = [F.col(c).alias(f"_of_{c}") for c in [*g, "_slice"]]
-    offsets = slices.select(*named, *before)
-
-    inside = Window.partitionBy(*g, "_slice").orderBy(*order)
-    numbered = sliced.withColumn("position", F.row_number().over(inside))
-    if running:
-        numbered = numbered.withColumn("running_total", F.sum(value_col).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    same = F.lit(True)
-    for c in [*g, "_slice"]:
-        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
-    joined = numbered.join(offsets, same)
-    added = [(F.col("_rows_before") + F.col("position")).cast("bigint").alias("position"), "group_rows"]
-    if running:
-        added += [(F.col("_sum_before") + F.coalesce("running_total", F.lit(0))).alias("running_total"), "group_total"]
-    return joined.select(*rows.columns, *added)
+    sliced = in_slices(rows, group_cols, value_col, key_col, descending)
+    totals = slice_totals(sliced, group_cols)
+    return number_slices(sliced, totals, group_cols, value_col, key_col, descending).select(*rows.columns, "position", "group_rows")
 
 
 def global_row_number(df: DataFrame, value_col: str, key_col: str, out_col: str = "rank") -> DataFrame:
@@ -78,10 +86,9 @@ def nearest_rank_quantiles(
     Output: the group columns and one column ``q<num>_<den>`` per quantile.
     """
     known = rows.select(*group_cols, key_col, value_col).where(F.col(value_col).isNotNull())
-    placed = positions(known, group_cols, value_col, key_col, descending=False)
-
-    def at(num: int, den: int) -> Column:
-        place = F.ceil(F.col("group_rows") * num / den)
-        return F.max(F.when(F.col("position") == place, F.col(value_col))).alias(f"q{num}_{den}")
-
-    return placed.groupBy(*group_cols).agg(*(at(num, den) for num, den in quantiles))
+    sliced = in_slices(known, group_cols, value_col, key_col, descending=False)
+    places = [f"ceil(group_rows * {num} / {den})" for num, den in quantiles]
+    held = " OR ".join(f"(rows_before < {p} AND {p} <= rows_before + rows_here)" for p in places)
+    placed = number_slices(sliced, slice_totals(sliced, group_cols).where(held), group_cols, value_col, key_col, descending=False)
+    at = [F.expr(f"max({value_col}) FILTER (WHERE position = {p}) AS q{num}_{den}") for p, (num, den) in zip(places, quantiles)]
+    return placed.groupBy(*group_cols).agg(*at)
