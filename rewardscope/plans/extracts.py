@@ -23,7 +23,7 @@ from rewardscope.sources.schemas import (
     VALIDATOR_SNAPSHOTS,
     VOTE_ACCOUNTS_BODY,
 )
-from rewardscope.sources.sinks import overwrite, owned_path, read_back, replace_partitions, table_exists, warehouse_for
+from rewardscope.sources.sinks import overwrite, read_back, replace_partitions, store_once, table_exists, warehouse_for
 from rewardscope.sources.tables import read_table
 
 SNAPSHOT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -89,26 +89,28 @@ def flatten_vote_accounts(payloads: DataFrame) -> DataFrame:
 
     A response counts if its status is 200 and its body holds both account
     lists; RPC error objects and non-JSON bodies are skipped.  Of the counting
-    responses of one UTC date only the latest is used (``max_by`` combines
-    per task before the shuffle).  Both lists become rows tagged 'current' or
-    'delinquent', with stake in SOL at 2 decimals and credits kept as compact
-    JSON text.
+    responses of one UTC date only the latest is used.  Both lists become rows
+    tagged 'current' or 'delinquent', with stake in SOL at 2 decimals and credits
+    kept as compact JSON text.
+
+    Bodies are parsed once, where they are read; the accounts are stored, and
+    one row per date then says which of them count.
     """
     parsed = payloads.where(F.col("http_status") == 200).select(
         "fetched_at", F.from_json("body", VOTE_ACCOUNTS_BODY, {"mode": "PERMISSIVE"})["result"].alias("r")
     )
     counting = parsed.where(F.col("r.current").isNotNull() & F.col("r.delinquent").isNotNull())
-    per_day = counting.groupBy(utc_text("fetched_at", "yyyy-MM-dd").alias("snapshot_date")).agg(
-        F.max_by(F.struct("fetched_at", "r"), "fetched_at").alias("latest")
-    )
-    accounts = per_day.select(
-        "snapshot_date",
-        utc_text("latest.fetched_at", SNAPSHOT_TIME_FORMAT).alias("snapshot_timestamp"),
-        F.inline(F.concat(_accounts("latest.r.current", CURRENT), _accounts("latest.r.delinquent", DELINQUENT))),
-    )
+    # A response without accounts keeps one row, as it may be the latest of its date.
+    listed = store_once(counting.select(
+        utc_text("fetched_at", "yyyy-MM-dd").alias("snapshot_date"),
+        "fetched_at",
+        F.inline_outer(F.concat(_accounts("r.current", CURRENT), _accounts("r.delinquent", DELINQUENT))),
+    ))
+    latest = listed.groupBy("snapshot_date").agg(F.max("fetched_at").alias("fetched_at"))
+    accounts = listed.join(F.broadcast(latest), ["snapshot_date", "fetched_at"], "left_semi").where(F.col("status").isNotNull())
     return accounts.select(
         "snapshot_date",
-        "snapshot_timestamp",
+        utc_text("fetched_at", SNAPSHOT_TIME_FORMAT).alias("snapshot_timestamp"),
         F.col("a.votePubkey").alias("vote_pubkey"),
         F.col("a.nodePubkey").alias("node_pubkey"),
         F.col("a.activatedStake").alias("activated_stake_lamports"),
@@ -134,15 +136,12 @@ def write_partitioned_layout(rewards: DataFrame, path: str) -> DataFrame:
     one hot key spreads over many tasks, and sorted within each task, so every
     file covers a narrow key range and Parquet min/max statistics skip the
     rest.  A query for one month reads only that partition; a NULL month has
-    its own.
+    its own.  A rerun writes a new version; what was read from an earlier one
+    stays readable.
     """
-    staged = with_month(rewards)
-    owned_path(rewards.sparkSession, path)
-    laid_out = staged.repartitionByRange("month", "pubkey", "block_slot").sortWithinPartitions(
-        "month", "pubkey", "block_slot"
-    )
-    laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
-    return read_back(rewards.sparkSession, path, staged.schema)
+    keys = ["month", "pubkey", "block_slot"]
+    laid_out = with_month(rewards).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return overwrite(laid_out, path, partition_by=["month"])
 
 
 def fee_breakdown_scan(fees: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rewardscope.plans.mev import attach_network_totals, check_and_flatten, counted_pages
+from rewardscope.plans.mev import attach_network_totals, check_and_flatten
 from rewardscope.sources.schemas import JITO_MEV, MEV_EPOCH_PAYLOADS
 from rewardscope.sources.sinks import has_data, read_back, replace_partitions, warehouse_for
 from rewardscope.sources.tables import read_table
@@ -41,10 +41,10 @@ class EpochRebuild:
             return
         # Partition pruning on the touched epochs: only their pages are read.
         landed = read_back(spark, landed_path, MEV_EPOCH_PAYLOADS).join(F.broadcast(touched), "epoch", "left_semi")
-        checks, rows = check_and_flatten(counted_pages(landed))
+        checks, rows = check_and_flatten(landed)
         replace_partitions(checks.select("reason", "epoch"), f"{self.out}/checks", ["epoch"])
         if not rows.isEmpty():
-            replace_partitions(rows, f"{self.out}/rows", ["epoch"])
+            replace_partitions(rows.repartitionByRange("epoch", "vote_account"), f"{self.out}/rows", ["epoch"])
 
 
 def flatten_mev_stream(

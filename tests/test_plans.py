@@ -78,3 +78,39 @@ def test_landed_pages_are_pruned_to_touched_epochs(spark, sf001):
     landed = read_back(spark, path, MEV_EPOCH_PAYLOADS).join(F.broadcast(touched), "epoch", "left_semi")
     assert "dynamicpruning" in plan(landed).lower()
     assert {r["epoch"] for r in landed.collect()} == {940, 945}
+
+
+def nodes(df, *kinds) -> list[str]:
+    """What the plan says about its operators of the given kinds, with their output columns."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [block for block in text.split("\n\n") if any(f") {kind}" in block.split("\n")[0] for kind in kinds)]
+
+
+def test_payload_bodies_are_parsed_once_and_stay_where_they_are_read(spark, sf001):
+    from rewardscope.sources.payloads import counted_entries
+
+    entries = counted_entries(read_table(spark, sf001, "mev_epoch_payloads"))
+    assert plan(entries).count("from_json") == 1
+    moved = nodes(entries, "Exchange", "Sort", "BroadcastExchange")
+    assert moved and not any("body" in block for block in moved)
+
+
+def test_an_epoch_is_written_to_few_files(spark, sf001):
+    from rewardscope.plans.mev import mev_history_flatten_job
+
+    rows = mev_history_flatten_job(spark, sf001)
+    epochs = rows.select("epoch").distinct().count()
+    assert len(rows.inputFiles()) <= epochs + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_slices_without_a_wanted_rank_are_not_numbered(spark, many_slices):
+    from pyspark.sql import functions as F
+
+    from rewardscope.operators.ranking import in_slices, number_slices, slice_totals
+
+    rows = spark.range(8000).select(F.lit("g").alias("g"), F.col("id").alias("e"), (F.col("id") * 7 % 8009).alias("a"))
+    sliced = in_slices(rows, ["g"], "a", "e")
+    totals = slice_totals(sliced, ["g"])
+    held = number_slices(sliced, totals.where("rows_before < 5000 AND 5000 <= rows_before + rows_here"), ["g"], "a", "e")
+    assert held.count() < 3000
+    assert held.where("position = 5000").select("a").first()[0] == sorted((i * 7 % 8009 for i in range(8000)), reverse=True)[4999]

@@ -88,3 +88,15 @@ def test_tables_outside_the_warehouse_are_never_replaced(spark, sf001):
     with pytest.raises(ValueError):
         overwrite(read_table(spark, sf001, "fee_breakdown"), outside)
     assert not os.path.exists(outside)
+
+
+def test_an_earlier_layout_stays_readable(spark):
+    from builders import rewards
+
+    from rewardscope.plans.extracts import write_partitioned_layout
+
+    path = f"{warehouse_root(spark)}/tests/layout-{uuid.uuid4().hex}"
+    first = write_partitioned_layout(rewards(spark, [("a", "2026-01-05", 1), ("b", "2026-02-05", 2), ("c", None, 3)]), path)
+    second = write_partitioned_layout(rewards(spark, [("d", "2026-03-05", 4)]), path)
+    assert {(r["pubkey"], r["month"]) for r in first.collect()} == {("a", "2026-01"), ("b", "2026-02"), ("c", None)}
+    assert [(r["pubkey"], r["month"]) for r in second.collect()] == [("d", "2026-03")]
