@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rewardscope.sources.sinks import store_once
 from rewardscope.sources.tables import table_path
 
 PROFILE_NGRAMS = 400
@@ -108,7 +109,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     for within in (["lang", "share"], ["lang"]):
         in_order = Window.partitionBy(*within).orderBy("hash")
         chosen = chosen.withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= per_language)
-    chosen = chosen.select("lang", "hash")
+    # At most ``per_language`` hashes a language, so these go to the texts.
+    chosen = F.broadcast(store_once(chosen.select("lang", "hash")))
     sample = known.withColumn("hash", F.xxhash64("text")).join(chosen, ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,13 @@ ASSIGNED = re.compile(
     r"""\s{0,20}[=:]\s{0,20}(?P<quote>["'])(?P<value>(?:\\.|(?!(?P=quote))[^\\\r\n])+)(?P=quote)""",
     re.IGNORECASE,
 )
+#: The body of a private key in PEM form.
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY-----\s*(?P<value>(?:[^-]|-(?!----))*[^-\s])")
+#: Keys that their own form gives away: AWS, GitHub, GitLab, Slack, Google, Stripe and npm.
+KNOWN_FORMS = (
+    r"^(A(KI|SI)A[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_\-]{20,}|xox[abprs]-[A-Za-z0-9\-]{10,}"
+    r"|AIza[0-9A-Za-z_\-]{35}|[sr]k_live_[0-9A-Za-z]{16,}|npm_[A-Za-z0-9]{36})$"
+)
 #: Characters kept on either side of a candidate.
 CONTEXT = 60
 CANDIDATES = T.ArrayType(
@@ -50,12 +57,15 @@ MASK = "[SECRET]"
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Where candidates start and end, in text order.  A key-like string inside
-    an assigned value is part of it."""
-    spans = [m.span("value") for m in ASSIGNED.finditer(text)]
+    an assigned value or a private key is part of it."""
+    spans: list[tuple[int, int]] = []
+    for span in sorted(m.span("value") for form in (ASSIGNED, PRIVATE_KEY) for m in form.finditer(text)):
+        if not spans or span[0] >= spans[-1][1]:
+            spans.append(span)
     ends = [b for _, b in spans]
     for m in KEY_LIKE.finditer(text):
         at = bisect_left(ends, m.end())
-        if any(c.isdigit() for c in m.group()) and not (at < len(ends) and spans[at][0] <= m.start()):
+        if (any(c.isdigit() for c in m.group()) or re.match(KNOWN_FORMS, m.group())) and not (at < len(ends) and spans[at][0] <= m.start()):
             spans.append(m.span())
     return sorted(spans)
 
@@ -170,7 +180,10 @@ class SecretModel:
 def train(labelled: DataFrame, trees: int = 40, depth: int = 8, rows: int = TRAINING_ROWS, seed: int = 7) -> SecretModel:
     """Fit on findings with a boolean ``is_secret``.  At most ``rows`` of them
     are used, those with the smallest hash of value and context."""
-    chosen = labelled.where(F.col("is_secret").isNotNull()).orderBy(F.xxhash64("value", "before", "after", "key")).limit(rows)
+    usable = labelled.where(F.col("is_secret").isNotNull()).withColumn("hash", F.xxhash64("value", "before", "after", "key"))
+    # Hashes are spread evenly: twice the wanted share of them is sure to hold the smallest ones.
+    share = min(1.0, 2 * rows / max(usable.count(), 1))
+    chosen = usable.where(F.col("hash") <= int((share - 0.5) * 2**64) if share < 1 else F.lit(True)).orderBy("hash").limit(rows)
     sample = store_once(chosen.select("value", "before", "after", "path", "is_secret"))
     collected = sample.collect()
     surroundings = Surroundings.learn(collected)
@@ -182,17 +195,23 @@ def train(labelled: DataFrame, trees: int = 40, depth: int = 8, rows: int = TRAI
     return SecretModel(surroundings, forest.fit(sample.select(untrained.features(), F.col("is_secret").cast("double").alias("label"))), share)
 
 
+def gives_itself_away() -> Column:
+    """Whether a finding is a private key or has the form of a known service's keys."""
+    return F.col("value").rlike(KNOWN_FORMS) | F.col("before").rlike(r"PRIVATE KEY-----\s*$")
+
+
 def label_by_assignment(found: DataFrame) -> DataFrame:
     """Labels for findings where no reviewed ones exist.
 
     A string in quotes, not of digits alone, that is assigned to a name such as ``token`` or
     ``api_key`` is a secret; digits alone, and strings that nothing is assigned
-    to, are not.  Other findings stay unlabelled.
+    to, are not.  Other findings stay unlabelled, as do keys that their form gives
+    away: the forest isn't asked about them.
     """
     assigned = F.col("before").rlike(r"""(?i)(token|secret|passphrase|passw(or)?d|pwd|key|credential)\w*["']?\s*[=:]\s*["']$""")
     return found.withColumn(
         "is_secret",
-        F.when(F.col("value").rlike(r"^[0-9_+/\-]+$"), False).when(assigned, True).when(~F.col("before").rlike(r"""[=:]\s*["']?$"""), False),
+        F.when(gives_itself_away(), None).when(F.col("value").rlike(r"^[0-9_+/\-]+$"), False).when(assigned, True).when(~F.col("before").rlike(r"""[=:]\s*["']?$"""), False),
     )
 
 
@@ -201,11 +220,13 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
 
     ``labelled`` holds reviewed findings (``key``, ``value``, ``before``,
     ``after``, ``path``, ``is_secret``); without it, the candidates that
-    :func:`label_by_assignment` is sure of train the forest.
+    :func:`label_by_assignment` is sure of train the forest.  Keys that their form
+    gives away are secrets whatever stands around them, with a score of 1.
     """
     found = store_once(candidates(docs, text, key, path))
     model = train(label_by_assignment(found) if labelled is None else labelled)
-    return model.score(found).withColumn("is_secret", F.col("score") >= threshold)
+    scored = model.score(found).withColumn("score", F.when(gives_itself_away(), 1.0).otherwise(F.col("score")))
+    return scored.withColumn("is_secret", F.col("score") >= threshold)
 
 
 def mask_secrets(docs: DataFrame, found: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -217,12 +238,13 @@ def mask_secrets(docs: DataFrame, found: DataFrame, text: str = "text", key: str
     stay.
     """
     key_like = F.col("value").rlike(f"^{KEY_LIKE.pattern}$") & F.col("value").rlike("[0-9]")
-    quote = F.when(key_like, "").otherwise(F.right("before", F.lit(1)))
+    last = F.right("before", F.lit(1))
+    quote = F.when(~key_like & last.isin('"', "'"), last).otherwise("")
     secret = F.struct(F.length("value").alias("length"), F.concat(quote, "value", quote).alias("value"), F.concat(quote, F.lit(MASK), quote).alias("mask"))
     per_doc = store_once(found.where("is_secret").groupBy(F.col("key").alias("found_in")).agg(F.collect_set(secret).alias("found_values")))
     # Longest first: a secret may contain a shorter one.
-    longest_first = F.sort_array("found_values", asc=False)
-    masked = F.when(F.col("found_values").isNull(), docs[text]).otherwise(
+    longest_first = F.sort_array(per_doc["found_values"], asc=False)
+    masked = F.when(per_doc["found_values"].isNull(), docs[text]).otherwise(
         F.aggregate(longest_first, docs[text], lambda left, found: F.replace(left, found["value"], found["mask"]))
     )
     joined = docs.join(per_doc, docs[key].eqNullSafe(per_doc["found_in"]), "left")
