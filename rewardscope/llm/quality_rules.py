@@ -2,10 +2,11 @@
 
 Each rule looks at one signal of a text and votes for "good", votes for "poor"
 or abstains.  Texts are poor in different ways, and a noisy one need not repeat
-itself: each kind of poor text is told from good ones by its own rules, and says
-nothing about the others.  Expectation-maximisation over all documents estimates
-how common each kind is and how its rules vote, and a document is kept if its
-posterior probability of being good is high enough.
+itself: each kind of poor text is told from good ones by several rules of its own.
+How often these agree shows how far each can be trusted: expectation-maximisation
+over all documents estimates how common each kind is and how its rules vote.  A
+document is kept if its posterior probability of being good is high enough, so a
+single objection of a weak rule doesn't drop it.
 
 Votes of all documents collapse into one row per distinct vote pattern (at
 most ``3 ** len(RULES)``), so the estimation reads a table whose size does not
@@ -36,10 +37,12 @@ def signals(text: Column) -> Column:
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``
     (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal
     an earlier line), ``n_repeat_words`` (words inside an eight-word window
-    that the text holds at least twice) and ``n_distinct`` words.  A null text
-    counts as an empty one: every count is 0.
+    that the text holds at least twice), ``n_distinct`` words, ``n_stuck`` words
+    (equal to the word before), ``n_symbol_runs``, ``n_letters`` and ``n_capitals``.
+    A null text counts as an empty one: every count is 0.
     """
     text = F.coalesce(text, F.lit(""))
+    letters = F.regexp_replace(text, r"\P{L}+", "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return let(
         words(text),
@@ -50,6 +53,9 @@ def signals(text: Column) -> Column:
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
             F.size(F.array_distinct(w)).cast("long").alias("n_distinct"),
+            F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).cast("long").alias("n_stuck"),
+            F.regexp_count(text, F.lit(r"[#*$%&|<>]+")).cast("long").alias("n_symbol_runs"),
+            let(letters, lambda x: F.struct(F.length(x).cast("long").alias("all"), F.length(F.regexp_replace(x, r"\P{Lu}+", "")).cast("long").alias("capitals"))).alias("letters"),
         ),
     )
 
@@ -94,29 +100,43 @@ def base_failed(s: Column) -> Column:
 def rules(s: Column) -> dict[str, Column]:
     """The vote of each rule on the signals ``s``: 1 good, -1 poor, 0 abstain.
 
-    Prose free of symbols and a rich vocabulary speak for a text.  The other
-    rules abstain when they find nothing.
+    Limits are shares of the text's words or characters, so they suit any length.
     """
-    n = s["n_words"]
-    mean_length = s["word_chars"] / F.greatest(n, F.lit(1))
-    richness = s["n_distinct"] / F.sqrt(F.greatest(n, F.lit(1)).cast("double"))
-    poor = {
-        "symbols": (25 * s["n_symbols"] > s["word_chars"]) | (3 * s["n_symbols"] > n),
-        "repeats": 4 * s["n_repeat_words"] > n,
-        "lines": 10 * s["n_dup_lines"] > n,
-        "richness": richness < 2.5,
-        "word_length": (mean_length < 2) | (mean_length > 15),
+
+    def share(part: Column, whole: Column) -> Column:
+        return part / F.greatest(whole, F.lit(1))
+
+    def vote(measure: Column, good: float, poor: float) -> Column:
+        """Good up to one limit, poor beyond the other, whichever way they lie."""
+        sign = 1 if good < poor else -1
+        return F.when(sign * measure > sign * poor, -1).when(sign * measure <= sign * good, 1).otherwise(0)
+
+    n, chars = s["n_words"], s["word_chars"]
+    mean_length = share(chars, n)
+    return {
+        "symbols": vote(share(s["n_symbols"], chars), 0.01, 0.05),
+        "symbol_runs": vote(share(s["n_symbol_runs"], n), 0.05, 0.2),
+        "letters": vote(share(s["letters"]["all"], chars), 0.9, 0.75),
+        "repeats": vote(share(s["n_repeat_words"], n), 0.0, 0.15),
+        "lines": vote(share(s["n_dup_lines"], n), 0.0, 0.02),
+        "richness": vote(s["n_distinct"] / F.sqrt(F.greatest(n, F.lit(1)).cast("double")), 4.0, 2.5),
+        "stuck": vote(share(s["n_stuck"], n), 0.01, 0.05),
+        "short_words": vote(mean_length, 3.0, 2.0),
+        "long_words": vote(mean_length, 10.0, 15.0),
+        "capitals": vote(share(s["letters"]["capitals"], s["letters"]["all"]), 0.2, 0.5),
     }
-    good = {"symbols": (200 * s["n_symbols"] < s["word_chars"]) & (20 * s["n_symbols"] < n), "richness": richness > 4}
-    return {r: F.when(p, -1).when(good.get(r, F.lit(False)), 1).otherwise(0) for r, p in poor.items()}
 
 
 #: Kinds of poor texts, and the rules that tell each from good ones.
-KINDS = {"noise": ("symbols",), "repeated lines": ("lines",), "repetition": ("repeats", "richness"), "odd words": ("word_length",)}
+KINDS = {
+    "noise": ("symbols", "symbol_runs", "letters"),
+    "repetition": ("repeats", "lines", "richness", "stuck"),
+    "odd words": ("short_words", "long_words", "capitals"),
+}
 RULES = tuple(r for kind in KINDS.values() for r in kind)
 
 
-#: Probabilities of a rule's votes: poor (-1), abstain (0), good (1).
+#: Probabilities of a rule's votes where it doesn't abstain: poor (-1), good (1).
 Votes = dict[int, float]
 
 
@@ -132,8 +152,9 @@ class VoteModel:
     on_poor: dict[str, Votes]
 
     def ratio(self, rule: str, vote: int) -> float:
-        """How much more often the rule votes so on its kind than on good documents."""
-        return self.on_poor[rule][vote] / self.on_good[rule][vote]
+        """How much more often the rule votes so on its kind than on good documents,
+        where it votes; an abstention says nothing."""
+        return 1.0 if vote == 0 else self.on_poor[rule][vote] / self.on_good[rule][vote]
 
     def odds(self, kind: str, votes: dict[str, int]) -> float:
         """Odds of a document being of this poor kind against being good."""
@@ -145,17 +166,17 @@ class VoteModel:
         for kind, names in KINDS.items():
             odds = F.lit(self.poor_shares[kind] / self.good_share)
             for r in names:
-                odds = odds * F.when(votes[r] > 0, self.ratio(r, 1)).when(votes[r] < 0, self.ratio(r, -1)).otherwise(self.ratio(r, 0))
+                odds = odds * F.when(votes[r] > 0, self.ratio(r, 1)).when(votes[r] < 0, self.ratio(r, -1)).otherwise(1.0)
             against = against + odds
         return 1 / against
 
 
-#: Before any document is read: rules rarely object to good documents, and to half of their kind.
+#: Before any document is read: most documents are good, and nine votes of ten are right.
 START = VoteModel(
     0.8,
     {kind: 0.2 / len(KINDS) for kind in KINDS},
-    {r: {-1: 0.01, 0: 0.5, 1: 0.49} for r in RULES},
-    {r: {-1: 0.5, 0: 0.45, 1: 0.05} for r in RULES},
+    {r: {-1: 0.1, 1: 0.9} for r in RULES},
+    {r: {-1: 0.9, 1: 0.1} for r in RULES},
 )
 
 
@@ -189,8 +210,9 @@ def estimate(patterns: list[tuple[dict[str, int], int]], rounds: int = 50, start
             for kind, names in KINDS.items():
                 n_poor[kind] += share * odds[kind]
                 for r in names:
-                    poor[r][pattern[r]] += share * odds[kind]
-                    good[r][pattern[r]] += n - share * odds[kind]
+                    if pattern[r]:
+                        poor[r][pattern[r]] += share * odds[kind]
+                        good[r][pattern[r]] += n - share * odds[kind]
         everything = n_good + sum(n_poor.values())
         model = VoteModel(
             n_good / everything,
@@ -209,14 +231,15 @@ def _votes(counted: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.5) -> DataFrame:
     """Signals, verdict and probability of every document.
 
-    Returns ``key``, the counts of :func:`signals`, ``base_failed``,
+    Returns ``key``, the first counts of :func:`signals`, ``base_failed``,
     ``quality`` (posterior probability of being good) and ``kept``.  One row
     per input row, repeated rows included; an empty table gives an empty one.
     """
     counted = store_once(docs.select(key, signals(F.col(text)).alias("signals")))
     s = F.col("signals")
     quality = fit(_votes(counted)).probability(rules(s))
-    return counted.select(key, "signals.*", base_failed(s).alias("base_failed"), quality.alias("quality")).withColumn(
+    counts = [s[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct")]
+    return counted.select(key, *counts, base_failed(s).alias("base_failed"), quality.alias("quality")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= threshold)
     )
 
@@ -224,13 +247,12 @@ def judge(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: f
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` would keep, with all columns.
 
-    Texts are judged where they are read, once to estimate the rules and once
-    to filter, so no text is moved or stored; only the counts are, because a
-    filter on them would otherwise count again for each rule.
+    The signals are counted once and stored beside the rows; estimating the rules
+    reads only them.
     """
-    counted = store_once(docs.select(signals(F.col(text)).alias("signals")))
-    model = fit(_votes(counted))
-    return docs.where(let(signals(F.col(text)), lambda s: ~base_failed(s) & (model.probability(rules(s)) >= threshold)))
+    counted = store_once(docs.select(F.struct(*docs.columns).alias("row"), signals(F.col(text)).alias("signals")))
+    model, s = fit(_votes(counted)), F.col("signals")
+    return counted.where(~base_failed(s) & (model.probability(rules(s)) >= threshold)).select("row.*")
 
 
 def quality_rules_job(spark, data_dir: str) -> DataFrame:
