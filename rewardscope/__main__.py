@@ -29,6 +29,8 @@ JOB_MODULES = (
     "rewardscope.plans.lifecycle",
     "rewardscope.plans.statements",
     "rewardscope.plans.repair",
+    "rewardscope.plans.history",
+    "rewardscope.plans.exit_risk",
     "rewardscope.plans.quality",
     "rewardscope.plans.dashboard",
     "rewardscope.plans.refresh",

@@ -36,13 +36,13 @@ def staged_rewards(rewards: DataFrame) -> DataFrame:
     )
 
 
-def voting_rows(rewards: DataFrame) -> DataFrame:
+def voting_rows(rewards: DataFrame, *more: str) -> DataFrame:
     """Vote rewards that can be dated: the input of every daily reward model.
 
-    Only the three columns the models need are read.
+    Only the three columns the models need are read, and those in ``more``.
     """
     return rewards.where(is_voting() & F.col("block_timestamp").isNotNull()).select(
-        "pubkey", utc_date("block_timestamp").alias("reward_date"), "lamports"
+        "pubkey", utc_date("block_timestamp").alias("reward_date"), "lamports", *more
     )
 
 

@@ -159,6 +159,8 @@ VALIDATOR_SNAPSHOT_ARCHIVE = _schema(
     ("status", StringType()),
 )
 
+BLOCK_REWARDS_ARCHIVE = StructType([*BLOCK_REWARDS.fields, StructField("extract_date", StringType())])
+
 LEADER_SCHEDULE = _schema(("slot", LongType()), ("slot_timestamp", TimestampType()), ("leader", StringType()))
 
 TABLES: dict[str, StructType] = {
@@ -174,4 +176,6 @@ TABLES: dict[str, StructType] = {
     "mev_epoch_payloads": MEV_EPOCH_PAYLOADS,
     "network_mev_payloads": NETWORK_MEV_PAYLOADS,
     "price_chart_payloads": PRICE_CHART_PAYLOADS,
+    "price_chart_archive": PRICE_CHART_PAYLOADS,
+    "block_rewards_archive": BLOCK_REWARDS_ARCHIVE,
 }

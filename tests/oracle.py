@@ -21,6 +21,8 @@ TABLES = [
     "network_mev_payloads",
     "sol_prices",
     "price_chart_payloads",
+    "price_chart_archive",
+    "block_rewards_archive",
     "fee_breakdown",
 ]
 

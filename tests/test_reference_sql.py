@@ -21,6 +21,7 @@ MODULES = [
     "rewardscope.plans.lifecycle",
     "rewardscope.plans.statements",
     "rewardscope.plans.repair",
+    "rewardscope.plans.history",
     "rewardscope.plans.landing",
     "rewardscope.plans.quality",
     "rewardscope.plans.dashboard",
@@ -71,7 +72,7 @@ def test_job_matches_reference_sql(spark, query, job, sql, data):
 
 
 def all_jobs():
-    names = MODULES + ["rewardscope.streaming.rewards", "rewardscope.streaming.mev"]
+    names = MODULES + ["rewardscope.plans.exit_risk", "rewardscope.streaming.rewards", "rewardscope.streaming.mev"]
     jobs = {}
     for name in names:
         module = importlib.import_module(name)
