@@ -9,6 +9,9 @@ Everything is built from Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ MASKS = ((0, 1, 2, 4, 8, 9), (0, 1, 3, 6, 7, 8), (0, 1, 2, 5, 7, 8))
 #: An overlap counts when so many of this many aligned words in a row agree.
 OVERLAP_WORDS = 13
 MIN_AGREEING = 11
+#: Items too short for a mask are found as exact copies from so many words on;
+#: fewer words stand in many texts by chance.
+LEAST_WORDS = 5
 #: Up to so many benchmark positions (about 50 MB) are sent to every executor.
 BROADCAST_POSITIONS = 1_000_000
 
@@ -33,15 +39,17 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(plain, ""), lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: Column) -> Column:
-    """Every masked position of a text: an array of ``position`` and ``seed``."""
+def seeds(hashes: Column, lengths: Sequence[int]) -> Column:
+    """Every masked position of a text, and every span of ``lengths`` words: an
+    array of ``position`` and ``seed``."""
 
-    def of(h: Column, number: int, mask: tuple[int, ...]) -> Column:
+    def of(h: Column, number: int, mask: Sequence[int]) -> Column:
         starts = F.sequence(F.lit(0), F.size(h) - 1 - max(mask))
         picked = F.transform(starts, lambda i: F.struct(i.alias("position"), F.xxhash64(F.lit(number), *(F.get(h, i + k) for k in mask)).alias("seed")))
         return F.when(F.size(h) > max(mask), picked).otherwise(F.array().cast("array<struct<position:int,seed:bigint>>"))
 
-    return let(hashes, lambda h: F.concat(*(of(h, n, mask) for n, mask in enumerate(MASKS))))
+    spans = [(-n, range(n)) for n in lengths]
+    return let(hashes, lambda h: F.concat(*(of(h, n, mask) for n, mask in [*enumerate(MASKS), *spans])))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -53,15 +61,20 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str
     ``item_words``.  Items with the same text count as the smallest of their
     ids, null texts match nothing, and rows with the same key count as one
     document.  Items of fewer than 13 words must agree in as large a share of
-    all their words; those shorter than a mask (9 words) match nothing.
+    all their words.  Those shorter than a mask (9 words) are found as exact copies,
+    and those of fewer than ``LEAST_WORDS`` words not at all.
     """
     items = store_once(
         benchmark.groupBy(word_hashes(F.col("text")).alias("item")).agg(F.min("item_id").alias("item_id"))
     )
-    item_seeds = items.select("item_id", F.explode(seeds(F.col("item"))).alias("s")).select("item_id", F.col("s.position").alias("at"), "s.seed")
+    words = F.size("item")
+    short = [n for (n,) in items.where((words >= LEAST_WORDS) & (words <= min(map(max, MASKS)))).select(words).distinct().collect()]
+    parts = [items.select("item_id", seeds(F.col("item"), ()).alias("s"))]
+    parts += [items.where(words == n).select("item_id", seeds(F.col("item"), [n]).alias("s")) for n in short]
+    item_seeds = reduce(DataFrame.unionByName, parts).select("item_id", F.inline("s")).select("item_id", F.col("position").alias("at"), "seed")
     if item_seeds.count() <= BROADCAST_POSITIONS:
         item_seeds = F.broadcast(item_seeds)
-    doc_seeds = docs.select(F.col(key).alias("key"), F.explode(seeds(word_hashes(F.col(text)))).alias("s")).select("key", "s.position", "s.seed")
+    doc_seeds = docs.select(F.col(key).alias("key"), F.explode(seeds(word_hashes(F.col(text)), short)).alias("s")).select("key", "s.position", "s.seed")
     # A copied passage hits at many positions, all with the same distance between the two texts.
     # Stored, their size is known: if small they go to the texts, else the texts meet them by key.
     aligned = store_once(doc_seeds.join(item_seeds, "seed").select("key", "item_id", (F.col("position") - F.col("at")).alias("shift")).distinct())

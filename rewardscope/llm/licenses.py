@@ -28,17 +28,31 @@ NOTICES = {
     "released under the mit license": "MIT",
     "permission is hereby granted free of charge to any person obtaining a copy": "MIT",
     "licensed under the apache license version 2 0": "Apache-2.0",
-    "gnu general public license version 2": "GPL-2.0-only",
-    "gnu general public license version 3": "GPL-3.0-only",
-    "gnu lesser general public license": "LGPL-3.0-only",
-    "gnu affero general public license": "AGPL-3.0-only",
     "mozilla public license version 2 0": "MPL-2.0",
-    "redistribution and use in source and binary forms": "BSD-3-Clause",
+    "redistribution and use in source and binary forms": "BSD-2-Clause",
     "licensed under cc by 4 0": "CC-BY-4.0",
     "licensed under cc by sa 4 0": "CC-BY-SA-4.0",
     "licensed under cc by nc 4 0": "CC-BY-NC-4.0",
     "this is free and unencumbered software released into the public domain": "Unlicense",
 }
+#: Names of the GNU licences, the identifiers they begin, and their versions.
+GNU = {
+    "gnu general public license": ("GPL", ("1", "2", "3")),
+    "gnu library general public license": ("LGPL", ("2",)),
+    "gnu lesser general public license": ("LGPL", ("2 1", "3")),
+    "gnu affero general public license": ("AGPL", ("3",)),
+}
+for _name, (_begins, _versions) in GNU.items():
+    for _version in _versions:
+        _identifier = f"{_begins}-{_version.replace(' ', '.') if ' ' in _version else _version + '.0'}"
+        NOTICES[f"{_name} version {_version}"] = f"{_identifier}-only"
+        NOTICES[f"{_name} version {_version} or later"] = f"{_identifier}-or-later"
+        NOTICES[f"{_name} as published by the free software foundation either version {_version} of the license or at your option any later version"] = f"{_identifier}-or-later"
+#: Phrases of further clauses, which turn one identifier into another.
+CLAUSES = {
+    "neither the name of": ("BSD-2-Clause", "BSD-3-Clause"),
+    "all advertising materials mentioning features": ("BSD-3-Clause", "BSD-4-Clause"),
+}
 
 #: Identifiers whose terms ask for little more than credit.
 PERMISSIVE = frozenset(
@@ -136,9 +150,9 @@ def parse_expression(text: str) -> tuple[frozenset[str], bool] | None:
 @cache
 def _automaton() -> ahocorasick.Automaton:
     phrases: dict[str, list[tuple[str, str]]] = {f" {_TAG} ": [("tag", "")]}
-    for kind, table in (("mention", MENTIONS), ("notice", NOTICES)):
+    for kind, table in (("mention", MENTIONS), ("notice", NOTICES), ("clause", dict.fromkeys(CLAUSES, ""))):
         for phrase, label in table.items():
-            phrases.setdefault(f" {phrase} ", []).append((kind, label))
+            phrases.setdefault(f" {phrase} ", []).append((kind, label or phrase))
     found = ahocorasick.Automaton()
     for phrase, meanings in phrases.items():
         found.add_word(phrase, (len(phrase), meanings))
@@ -151,7 +165,7 @@ def scan_text(text: str | None) -> dict:
     words = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split(b" ")
     words = [w for w in words if w]
     joined = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
-    starts, mentioned, licences, permissive, tagged = [], set(), set(), [], False
+    starts, mentioned, noticed, clauses, tagged = [], set(), set(), set(), False
     at = word = 0
     for end, (length, meanings) in _automaton().iter(joined):
         start = end - length + 1
@@ -163,11 +177,17 @@ def scan_text(text: str | None) -> dict:
                 starts.append(word)
                 mentioned.add(label)
             elif kind == "notice":
-                licences.add(label)
-                permissive.append(label in PERMISSIVE)
+                noticed.add(label)
+            elif kind == "clause":
+                clauses.add(label)
             else:
                 tagged = True
-    declared = False
+    for phrase, (short, long) in CLAUSES.items():
+        if phrase in clauses and short in noticed:
+            noticed = noticed - {short} | {long}
+    # "Version 2 or later" holds the words of "version 2".
+    licences = noticed - {name.replace("-or-later", "-only") for name in noticed if name.endswith("-or-later")}
+    permissive, declared = [name in PERMISSIVE for name in licences], False
     for match in _EXPRESSION.finditer(text) if tagged else ():
         if parsed := parse_expression(match[1]):
             declared = True

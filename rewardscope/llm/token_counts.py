@@ -43,36 +43,41 @@ class MergeTable:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
 
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each pair; ``size`` where a pair doesn't merge."""
-        wanted = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.ranks[at], self.size)
+    def rank(self, symbols: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pairs that start at the places ``at``; ``size`` where a pair
+        doesn't merge or would cross into the next piece."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        wanted = symbols[at] * self.size + symbols[after]
+        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        merges = (self.pairs[found] == wanted) & (after > at) & (piece[at] == piece[after])
+        return np.where(merges, self.ranks[found], self.size)
 
     def count(self, pieces: list[bytes]) -> np.ndarray:
-        """Tokens in each piece."""
-        lengths = np.array([len(p) for p in pieces], np.int64)
+        """Tokens in each piece.  Ranks are kept from round to round; only pairs
+        beside a merge are looked up again."""
+        counts = np.array([len(p) for p in pieces], np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        piece = np.repeat(np.arange(len(pieces)), lengths)
-        counts = lengths.copy()
-        while len(symbols) > 1:
-            rank = np.where(piece[:-1] == piece[1:], self.rank(symbols[:-1], symbols[1:]), self.size)
-            lowest = np.full(len(pieces), self.size)
-            np.minimum.at(lowest, piece[:-1], rank)
-            merges = (rank < self.size) & (rank == lowest[piece[:-1]])
-            # In a run such as "aaa" the pairs overlap: every other one merges, from the left.
-            at = np.flatnonzero(merges)
+        piece = np.repeat(np.arange(len(pieces)), counts)
+        rank = self.rank(symbols, piece, np.arange(len(symbols)))
+        while len(symbols):
+            starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(piece)]))
+            at = np.flatnonzero((rank == lowest) & (rank < self.size))
             if not len(at):
                 break
+            # In a run such as "aaa" the pairs overlap: every other one merges, from the left.
             run_start = np.r_[True, np.diff(at) > 1]
             place = np.arange(len(at)) - np.maximum.accumulate(np.where(run_start, np.arange(len(at)), 0))
             at = at[place % 2 == 0]
             symbols[at] = rank[at]
             counts -= np.bincount(piece[at], minlength=len(pieces))
             # Pieces without a merge this round are done and leave the arrays.
-            keep = lowest[piece] < self.size
+            keep = lowest < self.size
             keep[at + 1] = False
-            symbols, piece = symbols[keep], piece[keep]
+            merged = np.cumsum(keep)[at] - 1
+            symbols, piece, rank = symbols[keep], piece[keep], rank[keep]
+            beside = np.r_[merged, merged[merged > 0] - 1]
+            rank[beside] = self.rank(symbols, piece, beside)
         return counts
 
 
