@@ -67,7 +67,10 @@ def test_a_network_total_that_lands_after_its_pages_shows(spark, sf0001, folder)
 
 def test_refresh_runs_of_different_dates_do_not_mix(spark, sf0001):
     spark.conf.set("rewardscope.warehouse.dir", tempfile.mkdtemp(prefix="wh-dates-"))
-    counts = lambda **k: {r[0]: r[1] for r in refresh.weekly_refresh(spark, sf0001, **k).collect()}
+
+    def counts(**k):
+        return {r[0]: r[1] for r in refresh.weekly_refresh(spark, sf0001, **k).collect()}
+
     late = counts(as_of="2026-04-02")
     stopped = counts(as_of="2026-02-15", stop_after="rewards_extract")
     assert stopped["raw_block_rewards"] < late["raw_block_rewards"]
