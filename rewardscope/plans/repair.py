@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardscope.sources.schemas import BLOCK_REWARDS
-from rewardscope.sources.sinks import overwrite, store_once, warehouse_for
+from rewardscope.sources.sinks import overwrite, warehouse_for
 from rewardscope.sources.tables import read_table
 
 REWARD_TYPES = ("Voting", "Fee", "Staking", "Rent")
@@ -46,9 +46,13 @@ def rewards_repair(rewards: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def rewards_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the repaired reward table, and apart from it the rows that can't be
-    used, and return both."""
+    used, and return both.
+
+    Each table is repaired from its own rows, so every row is compared and written
+    once and no copy of both is stored.
+    """
     out = warehouse_for(spark, data_dir)
-    repaired = store_once(rewards_repair(read_table(spark, data_dir, "block_rewards"), read_table(spark, data_dir, "blocks")))
+    repaired = rewards_repair(read_table(spark, data_dir, "block_rewards"), read_table(spark, data_dir, "blocks"))
     good = overwrite(repaired.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"), f"{out}/repaired_rewards")
     bad = overwrite(repaired.where(F.col("quarantine_reason").isNotNull()), f"{out}/quarantined_rewards")
     return good.withColumn("quarantine_reason", F.lit(None).cast("string")).unionByName(bad)

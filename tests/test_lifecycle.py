@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from builders import SOL, blocks, prices, rewards, snapshots, ts
 
 from rewardscope.plans import lifecycle, repair, statements
 from rewardscope.sources.schemas import BLOCK_REWARDS, BLOCKS
+from rewardscope.sources.sinks import checkpoint_root, warehouse_root
 
 D = dt.date.fromisoformat
 
@@ -137,3 +141,19 @@ def test_repair_mends_and_sets_aside(spark):
     ]
     again = repair.rewards_repair(once.drop("quarantine_reason"), produced)
     assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+
+
+def test_repair_writes_every_row_once(spark, tmp_path):
+    day = ts("2026-01-01")
+    events = [(1, "h", day, None, 1, None, "a", "Fee"), (1, "h", None, None, 1, None, "a", "fee"), (2, "h", None, None, 1, None, "a", "Rent")]
+    spark.createDataFrame(events, BLOCK_REWARDS).write.parquet(f"{tmp_path}/block_rewards.parquet")
+    spark.createDataFrame([(1, "h", day, 1, "p", 1, 1, "l")], BLOCKS).write.parquet(f"{tmp_path}/blocks.parquet")
+
+    def written():
+        folders = {urlparse(root(spark)).path for root in (checkpoint_root, warehouse_root)}
+        return {path for folder in folders for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+    before = written()
+    found = repair.rewards_repair_job(spark, str(tmp_path))
+    assert sorted((r["block_slot"], r["quarantine_reason"]) for r in found.collect()) == [(1, None), (2, "missing_time")]
+    assert sum(pq.read_metadata(path).num_rows for path in written() - before) == 2
